@@ -13,10 +13,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _fixed(places: int):
-    @F.pandas_udf("string")
+    @F.pandas_udf(StringType())
     def fmt(s: pd.Series) -> pd.Series:
         return s.map(lambda v: None if v is None or pd.isna(v) else format(float(v), f".{places}f"))
 

@@ -59,27 +59,27 @@ def moment_columns(features: list[str], target: str) -> list[Column]:
     return cols
 
 
-def _solve(row: pd.Series, k: int, standardize: bool) -> np.ndarray:
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[_m(f"c_{i}_{j}")]
-    cy = np.array([row[_m(f"cy_{i}")] for i in range(k)], dtype=float)
-    varying = np.array([row[_m(f"max_{i}")] > row[_m(f"min_{i}")] for i in range(k)])
-    cov[~varying, :] = 0.0
-    cov[:, ~varying] = 0.0
-    cy[~varying] = 0.0
-    if standardize:
-        sd = np.where(varying, np.sqrt(np.clip(np.diag(cov), 0.0, None)), 1.0)
-        sd[sd == 0] = 1.0
-        corr = cov / np.outer(sd, sd)
-        return np.linalg.pinv(corr, rcond=RCOND) @ (cy / sd)
-    return np.linalg.pinv(cov, rcond=RCOND) @ cy
-
-
-def _solver(group_cols: list[str], features: list[str], standardize: bool, min_rows: int):
+def _solver(group_cols: list[str], features: list[str], standardize: bool, min_rows: int, rcond: float = RCOND):
+    """The per-batch solve run in Python workers; self-contained so it ships by value."""
     k = len(features)
 
+    def solve_one(row) -> np.ndarray:
+        cov = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                cov[i, j] = cov[j, i] = row[f"__c_{i}_{j}"]
+        cy = np.array([row[f"__cy_{i}"] for i in range(k)], dtype=float)
+        varying = np.array([row[f"__max_{i}"] > row[f"__min_{i}"] for i in range(k)])
+        cov[~varying, :] = 0.0
+        cov[:, ~varying] = 0.0
+        cy[~varying] = 0.0
+        if standardize:
+            sd = np.where(varying, np.sqrt(np.clip(np.diag(cov), 0.0, None)), 1.0)
+            sd[sd == 0] = 1.0
+            corr = cov / np.outer(sd, sd)
+            return np.linalg.pinv(corr, rcond=rcond) @ (cy / sd)
+        return np.linalg.pinv(cov, rcond=rcond) @ cy
+
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -90,7 +90,7 @@ def _solver(group_cols: list[str], features: list[str], standardize: bool, min_r
                         continue
                     coefs = [None] * k
                 else:
-                    coefs = [float(v) for v in _solve(row, k, standardize)]
+                    coefs = [float(v) for v in solve_one(row)]
                 for f, c in zip(features, coefs):
                     out.append({**{g: row[g] for g in group_cols}, "feature": f, "coef": c, "n": n})
             yield pd.DataFrame(out, columns=[*group_cols, "feature", "coef", "n"])

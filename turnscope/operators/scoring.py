@@ -12,12 +12,9 @@ All four are built from counts within a day: the number of non-null values
 are evaluated with window aggregates over one ``partitionBy(day)``, so the
 whole scoring costs a single shuffle on ``day`` plus one sort per ordering.
 
-The class cut points use the rank form of linearly interpolated quantiles:
-with 0-based sorted positions, a score ``s`` is at or above the ``q``
-quantile exactly when the last position of ``s`` is at least ``(n - 1) q``,
-and at or below it exactly when its first position is at most ``(n - 1) q``.
-That is equivalent to comparing with the interpolated value but never rounds
-it, and it needs no per-day buffer of distinct scores.
+The class cut points are the day's linearly interpolated quantiles, read
+from the scores at the two order statistics around ``(n - 1) q`` with window
+aggregates, so no per-day buffer of distinct scores is built.
 
 Rows with a null day belong to no day and get null ranks, scores and classes.
 """
@@ -98,28 +95,59 @@ def daily_rank(df: DataFrame, tie_columns=FLIGHT_KEY) -> DataFrame:
     return df.withColumn(RANK, rank.cast("int"))
 
 
-def class_of(score: Column, n: Column, first_pos: Column, last_pos: Column, lo_q: float, hi_q: float) -> Column:
-    """Class from 0-based first/last sorted positions of a score among ``n`` non-null scores."""
+def interpolated_cut(score: Column, n: Column, pos: Column, q: float) -> Column:
+    """The day's ``q`` quantile of non-null scores, interpolated linearly between order statistics.
+
+    The virtual position is ``(n - 1) q``; with ``a`` and ``b`` the scores at
+    its floor and the next position and ``t`` its fraction, the value is
+    ``a + (b - a) t``, or ``b - (b - a)(1 - t)`` when ``t >= 0.5``, the same
+    floating-point steps as NumPy's linear method, so a score tied with the
+    cut to the last bit classes the same way.
+    """
+    p = _day_window()
+    virtual = (n - 1).cast("double") * F.lit(float(q))
+    prev = F.floor(virtual)
+    nxt = F.least(prev + 1, n - 1)
+    t = virtual - prev
+    a = F.max(F.when(pos == prev, score)).over(p)
+    b = F.max(F.when(pos == nxt, score)).over(p)
+    diff = b - a
+    return F.when(t >= 0.5, b - diff * (F.lit(1.0) - t)).otherwise(a + diff * t)
+
+
+def class_of(score: Column, n: Column, lo: Column, hi: Column) -> Column:
+    """Difficult at or above ``hi``, else Easy at or below ``lo``, else Medium; all-null day Medium."""
     return (
         F.when(F.col(DAY).isNull(), F.lit(None).cast("string"))
         .when(n == 0, F.lit(MEDIUM))
         .when(score.isNull(), F.lit(None).cast("string"))
-        .when(last_pos >= (n - 1) * F.lit(float(hi_q)), F.lit(DIFFICULT))
-        .when(first_pos <= (n - 1) * F.lit(float(lo_q)), F.lit(EASY))
+        .when(score >= hi, F.lit(DIFFICULT))
+        .when(score <= lo, F.lit(EASY))
         .otherwise(F.lit(MEDIUM))
     )
 
 
 def daily_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES) -> DataFrame:
-    """``difficulty_class`` against the day's interpolated score quantiles; Difficult wins ties."""
+    """``difficulty_class`` against the day's interpolated score quantiles; Difficult wins ties.
+
+    The order statistics come from one ascending ordering of the day's
+    scores (nulls last), in the same window partition as the ranks.
+    """
     lo_q, hi_q = quantiles
     score = F.col(SCORE)
     p = _day_window()
     o = p.orderBy(score.asc_nulls_last())
     n = F.count(score).over(p)
-    first_pos = F.rank().over(o) - 1
-    last_pos = F.count(score).over(o) - 1
-    return df.withColumn(CLASS, class_of(score, n, first_pos, last_pos, lo_q, hi_q))
+    pos = F.row_number().over(o) - 1
+    staged = df.withColumn("_pos", pos).withColumn("_n", n)
+    lo = interpolated_cut(score, F.col("_n"), F.col("_pos"), lo_q)
+    hi = interpolated_cut(score, F.col("_n"), F.col("_pos"), hi_q)
+    return (
+        staged.withColumn("_lo", lo)
+        .withColumn("_hi", hi)
+        .withColumn(CLASS, class_of(score, F.col("_n"), F.col("_lo"), F.col("_hi")))
+        .drop("_pos", "_n", "_lo", "_hi")
+    )
 
 
 def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: int = 10000) -> DataFrame:
