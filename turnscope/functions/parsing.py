@@ -17,6 +17,8 @@ from pyspark.sql.types import NumericType, StringType
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T].*)?$"
 # Local wall-clock timestamp with a space or `T` between date and time.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+# Decimal number text, optionally signed, with an optional exponent and padding.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _as_col(c) -> Column:
@@ -45,9 +47,10 @@ def parsed_number(c, dtype=None) -> Column:
     c = _as_col(c)
     if dtype is not None and isinstance(dtype, NumericType):
         d = c.cast("double")
-    else:
-        d = c.cast("string").try_cast("double")
-    return F.when(~F.isnan(d), d)
+        return F.when(~F.isnan(d), d)
+    # Only number-shaped text reaches the cast: a failing cast is far slower than the pattern test.
+    text = c.cast("string")
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def lenient_number(c, default: float = 0.0, dtype=None) -> Column:

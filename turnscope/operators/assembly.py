@@ -24,8 +24,8 @@ from turnscope.operators.rollups import (
     SSR_CATEGORIES,
     SSR_COUNT_COLUMNS,
     bag_rollup_keyed,
+    booking_and_remark_rollup_keyed,
     booking_rollup_keyed,
-    ssr_rollup_keyed,
 )
 
 SSR_RATIO_COLUMNS = [f"{c}_ratio" for c in SSR_CATEGORIES]
@@ -47,15 +47,21 @@ def assemble(
     pnr_agg: DataFrame,
     bag_agg: DataFrame,
     ssr_agg: DataFrame | None = None,
+    ssr_counts_included: bool = False,
 ) -> DataFrame:
-    """Join cleaned flights to keyed rollups (struct ``_fk`` plus counts); missing counts become 0."""
+    """Join cleaned flights to keyed rollups (struct ``_fk`` plus counts); missing counts become 0.
+
+    ``ssr_agg`` is a separate remark rollup; ``ssr_counts_included`` says the
+    booking rollup already carries the remark counts.
+    """
     require_columns(clean, FLIGHT_KEY, "flight table")
     pnr = pnr_agg
     if ssr_agg is not None:
         pnr = pnr.join(ssr_agg, KEY_COL, "left")
     flights = clean.withColumn(KEY_COL, key_struct())
     joined = flights.join(pnr, KEY_COL, "left").join(bag_agg, KEY_COL, "left").drop(KEY_COL)
-    counts = BOOKING_COUNT_COLUMNS + (SSR_COUNT_COLUMNS if ssr_agg is not None else []) + BAG_COUNT_COLUMNS
+    with_ssr = ssr_agg is not None or ssr_counts_included
+    counts = BOOKING_COUNT_COLUMNS + (SSR_COUNT_COLUMNS if with_ssr else []) + BAG_COUNT_COLUMNS
     return joined.fillna(0, subset=counts)
 
 
@@ -71,8 +77,11 @@ def flight_assembly(
     Without a usable remarks table the ``ssr_*`` columns are absent.
     ``fallback`` optionally fixes the booking fallback choices.
     """
-    ssr = ssr_rollup_keyed(bookings, remarks) if remarks_usable(bookings, remarks) else None
-    return assemble(clean_flights(flights), booking_rollup_keyed(bookings, fallback), bag_rollup_keyed(bags), ssr)
+    clean = clean_flights(flights)
+    if remarks_usable(bookings, remarks):
+        both = booking_and_remark_rollup_keyed(bookings, remarks, fallback)
+        return assemble(clean, both, bag_rollup_keyed(bags), ssr_counts_included=True)
+    return assemble(clean, booking_rollup_keyed(bookings, fallback), bag_rollup_keyed(bags))
 
 
 def _zero_if_absent(df: DataFrame, name: str):

@@ -161,6 +161,38 @@ def remark_alignment(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     )
 
 
+def booking_and_remark_rollup_keyed(
+    bookings: DataFrame, remarks: DataFrame, fallback: DataFrame | None = None
+) -> DataFrame:
+    """Booking counts and remark counts per flight key from one pass over the bookings.
+
+    The groups of the first booking level (flight key and locator) are the
+    distinct booking legs, so the remark counts are joined onto them there
+    and both rollups finish in the same per-key aggregation.
+    """
+    conformed = conform_bookings(bookings)
+    has_id = pick_column(bookings, BOOKING_ROLE_ALIASES["booking_id"]) is not None
+    choices = fallback if fallback is not None else fallback_choices(reading_totals(conformed))
+    legs = booking_leg_sums(conformed)
+    join_cols = remark_join_columns(remarks, bookings)
+    counts = remark_counts(ssr_flags(remarks), join_cols)
+    leg_key = F.struct(
+        *[
+            (F.col("record_locator") if c == "record_locator" else F.col(f"{KEY_COL}.{c}")).alias(c)
+            for c in join_cols
+        ]
+    )
+    aligned = legs.withColumn("_rk", leg_key).join(counts, "_rk", "left").fillna(0, subset=SSR_COUNT_COLUMNS)
+    per_key = aligned.groupBy(KEY_COL).agg(
+        *[F.sum(c).alias(f"s_{c}") for c in BOOKING_READINGS],
+        F.sum("rows").alias("s_rows"),
+        (F.count("record_locator") if has_id else F.sum("dated_rows")).alias("pnr_count"),
+        *[F.sum(c).cast("bigint").alias(c) for c in SSR_COUNT_COLUMNS],
+    )
+    chosen = apply_fallbacks(per_key.crossJoin(F.broadcast(choices)), prefix="s_")
+    return chosen.select(KEY_COL, *BOOKING_COUNT_COLUMNS, *SSR_COUNT_COLUMNS)
+
+
 def ssr_rollup_keyed(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     aligned = remark_alignment(bookings, remarks)
     return aligned.groupBy(key_struct().alias(KEY_COL)).agg(*[F.sum(c).alias(c) for c in SSR_COUNT_COLUMNS])
