@@ -1,0 +1,52 @@
+"""Scoring with days split across tasks gives exactly the day-window results."""
+
+import os
+
+import pytest
+
+from tests.frames import assert_same_rows
+from turnscope.operators.scoring import daily_difficulty, score_columns
+from turnscope.plans.scoring import feature_table
+from turnscope.plans.jobs import CUSTOM_WEIGHTS
+from turnscope.sources.tables import load_inputs
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_split_days_matches_windows(spark, data_root, folder_name):
+    features = feature_table(load_inputs(spark, os.path.join(data_root, folder_name)))
+    cols = score_columns()
+    windows = daily_difficulty(features).select(*cols).toPandas()
+    split = daily_difficulty(features, split_days=True).select(*cols).toPandas()
+    assert_same_rows(split, windows, rel=0, abs_=0)
+
+
+def test_split_days_with_custom_weights_and_nulls(spark, data_root):
+    features = feature_table(load_inputs(spark, os.path.join(data_root, "odd")))
+    weights = dict(CUSTOM_WEIGHTS, departure_delay_minutes=0.05)
+    cols = score_columns(weights)
+    windows = daily_difficulty(features, weights).select(*cols).toPandas()
+    split = daily_difficulty(features, weights, split_days=True).select(*cols).toPandas()
+    assert_same_rows(split, windows, rel=0, abs_=0)
+
+
+def test_prefix_sums_on_one_hot_day_match_brute_force(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from turnscope.operators.ranking import prefix_sums_within
+
+    rng = random.Random(7)
+    # Made-up rows: one day holds most of them, with many tied values.
+    rows = [("2025-01-01" if i % 10 else "2025-01-02", float(rng.randint(0, 50)), rng.randint(1, 3)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "day string, v double, w int").withColumn("id", F.monotonically_increasing_id())
+    got = prefix_sums_within(df, "day", [F.col("v").asc(), F.col("id").asc()], F.col("w"), partitions=8).toPandas()
+    pdf = df.toPandas().sort_values(["day", "v", "id"])
+    pdf["expected"] = pdf.groupby("day")["w"].cumsum() - pdf["w"]
+    pdf["total"] = pdf.groupby("day")["w"].transform("sum")
+    merged = got.merge(pdf[["id", "expected", "total"]], on="id")
+    assert len(merged) == 5000
+    assert (merged["_before"] == merged["expected"]).all()
+    assert (merged["_total"] == merged["total"]).all()
+    ranged = df.where(F.col("day") == "2025-01-01").repartitionByRange(8, "day", "v", "id")
+    assert ranged.select(F.spark_partition_id().alias("p")).distinct().count() > 1

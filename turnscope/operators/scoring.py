@@ -105,12 +105,21 @@ def interpolated_cut(score: Column, n: Column, pos: Column, q: float) -> Column:
     cut to the last bit classes the same way.
     """
     p = _day_window()
-    virtual = (n - 1).cast("double") * F.lit(float(q))
-    prev = F.floor(virtual)
-    nxt = F.least(prev + 1, n - 1)
-    t = virtual - prev
+    prev, nxt, t = cut_positions(n, q)
     a = F.max(F.when(pos == prev, score)).over(p)
     b = F.max(F.when(pos == nxt, score)).over(p)
+    return lerp(a, b, t)
+
+
+def cut_positions(n: Column, q: float):
+    """Floor and next 0-based positions of the virtual position ``(n - 1) q``, and its fraction."""
+    virtual = (n - 1).cast("double") * F.lit(float(q))
+    prev = F.floor(virtual)
+    return prev, F.least(prev + 1, n - 1), virtual - prev
+
+
+def lerp(a: Column, b: Column, t: Column) -> Column:
+    """Linear interpolation with NumPy's floating-point steps."""
     diff = b - a
     return F.when(t >= 0.5, b - diff * (F.lit(1.0) - t)).otherwise(a + diff * t)
 
@@ -179,13 +188,126 @@ def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: i
     return df.join(cuts, DAY, "left").withColumn(CLASS, cls).drop("_lo", "_hi", "_n")
 
 
-def daily_difficulty(df: DataFrame, weights=None, quantiles=DEFAULT_QUANTILES) -> DataFrame:
-    """Percentile ranks, weighted score, daily rank and class for every row of a feature table."""
+def daily_difficulty(df: DataFrame, weights=None, quantiles=DEFAULT_QUANTILES, split_days: bool = False) -> DataFrame:
+    """Percentile ranks, weighted score, daily rank and class for every row of a feature table.
+
+    With ``split_days`` the same results are computed without gathering a
+    day in one task (see ``split_percentile_ranks``), for inputs where one
+    day holds too many flights for a single task.
+    """
     weights = DEFAULT_WEIGHTS if weights is None else weights
+    if split_days:
+        scored = weighted_score(split_percentile_ranks(df, list(weights)), weights)
+        return split_rank_and_classes(scored, quantiles)
     scored = weighted_score(percentile_ranks(df, list(weights)), weights)
     return daily_classes(daily_rank(scored), quantiles)
 
 
+# ---------------------------------------------------------------- days split across tasks
+
+# Largest day (in flight rows) scored with day windows; larger days are split.
+MAX_ROWS_PER_DAY_TASK = 2_000_000
+MAX_BROADCAST_DAYS = 1_000_000
+
+
+def _small(df: DataFrame, limit: int = MAX_BROADCAST_DAYS) -> DataFrame:
+    """Broadcast a per-day table after checking its size; join it by shuffle beyond ``limit`` rows."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def split_percentile_ranks(df: DataFrame, features) -> DataFrame:
+    """``percentile_ranks`` computed from distinct (day, value) counts.
+
+    Repeated values collapse map-side into one count per day and value, the
+    running counts below each value come from ``prefix_sums_within`` (which
+    spreads a large day over many tasks), and the ranks join back on
+    (day, value).
+    """
+    from turnscope.operators.ranking import prefix_sums_within
+
+    out = df
+    for f in features:
+        name = f"{f}_pr"
+        if f not in df.columns:
+            out = out.withColumn(name, F.lit(0.0))
+            continue
+        value = F.col(f).cast("double")
+        counts = (
+            df.where(F.col(DAY).isNotNull() & value.isNotNull())
+            .groupBy(DAY, value.alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c"))
+        )
+        below = prefix_sums_within(counts, DAY, [F.col("_v").asc()], F.col("_c"))
+        ranks = below.select(DAY, "_v", ((F.col("_before") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("_total")).alias(name))
+        distinct = counts.groupBy(DAY).agg(F.count(F.lit(1)).alias("_k"))
+        days = (
+            df.select(DAY).where(F.col(DAY).isNotNull()).distinct()
+            .join(distinct, DAY, "left")
+            .select(DAY, (F.coalesce(F.col("_k"), F.lit(0)) <= 1).alias("_flat"))
+        )
+        out = (
+            out.withColumn("_v", value)
+            .join(ranks, [DAY, "_v"], "left")
+            .join(_small(days), DAY, "left")
+            .withColumn(
+                name,
+                F.when(F.col(DAY).isNull(), F.lit(None).cast("double"))
+                .when(F.col("_flat"), F.lit(0.0))
+                .otherwise(F.col(name)),
+            )
+            .drop("_v", "_flat")
+        )
+    return out
+
+
+def split_rank_and_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES, tie_columns=FLIGHT_KEY) -> DataFrame:
+    """``daily_rank`` and ``daily_classes`` from positions in the day's score order.
+
+    Each scored row's position comes from ``prefix_sums_within`` over the
+    order (score descending, flight key ascending); the class cut values
+    are read off the rows at the two order statistics, one row per day.
+    """
+    from turnscope.operators.ranking import prefix_sums_within
+
+    lo_q, hi_q = quantiles
+    score = F.col(SCORE)
+    has = F.col(DAY).isNotNull() & score.isNotNull()
+    cols = df.columns
+    pos = prefix_sums_within(df.where(has), DAY, [score.desc(), *key_order(tie_columns)])
+    ranked = pos.withColumn(RANK, (F.col("_before") + 1).cast("int"))
+    asc = ranked.withColumn("_asc", F.col("_total") - 1 - F.col("_before"))
+    n = F.col("_total")
+    lo_prev, lo_next, lo_t = cut_positions(n, lo_q)
+    hi_prev, hi_next, hi_t = cut_positions(n, hi_q)
+    asc_pos = F.col("_asc")
+    cuts = asc.groupBy(DAY).agg(
+        F.max(n).cast("long").alias("_n"),
+        F.max(F.when(asc_pos == lo_prev, score)).alias("_lo_a"),
+        F.max(F.when(asc_pos == lo_next, score)).alias("_lo_b"),
+        F.max(lo_t).alias("_lo_t"),
+        F.max(F.when(asc_pos == hi_prev, score)).alias("_hi_a"),
+        F.max(F.when(asc_pos == hi_next, score)).alias("_hi_b"),
+        F.max(hi_t).alias("_hi_t"),
+    )
+    cuts = cuts.select(
+        DAY,
+        "_n",
+        lerp(F.col("_lo_a"), F.col("_lo_b"), F.col("_lo_t")).alias("_lo"),
+        lerp(F.col("_hi_a"), F.col("_hi_b"), F.col("_hi_t")).alias("_hi"),
+    )
+    unranked = df.where(~has).withColumn(RANK, F.lit(None).cast("int"))
+    rows = ranked.select(*cols, RANK).unionByName(unranked.select(*cols, RANK))
+    with_cuts = rows.join(_small(cuts), DAY, "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+    classed = with_cuts.withColumn(CLASS, class_of(score, F.col("_n"), F.col("_lo"), F.col("_hi")))
+    return classed.drop("_n", "_lo", "_hi")
+
+
+def largest_day(flights_clean: DataFrame) -> int:
+    """Flight rows of the busiest day (one aggregate over the key date column)."""
+    row = flights_clean.groupBy("scheduled_departure_date_local").count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def daily_top(scored: DataFrame, n: int = 15, tie_columns=FLIGHT_KEY) -> DataFrame:
     """The ``n`` hardest flights of every non-null day, ties by flight key, null scores last.
 

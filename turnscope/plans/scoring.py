@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 from turnscope.operators.assembly import flight_features
 from turnscope.operators.charts import delay_histogram, load_delay_pairs, slack_histogram, transfer_score_pairs
 from turnscope.operators.regression import delay_regression, load_delay_slope
-from turnscope.operators.scoring import DEFAULT_QUANTILES, DEFAULT_WEIGHTS, daily_difficulty, daily_top, score_columns
+from turnscope.operators.conform import clean_flights
+from turnscope.operators.scoring import (
+    DEFAULT_QUANTILES,
+    DEFAULT_WEIGHTS,
+    MAX_ROWS_PER_DAY_TASK,
+    daily_difficulty,
+    daily_top,
+    largest_day,
+    score_columns,
+)
 from turnscope.operators.summaries import (
     delay_metric_columns,
     mean_transfer_ratio_column,
@@ -54,6 +63,8 @@ class ScoringSettings:
     late_threshold: float = 0.0
     tight_turn_margin: float = 10.0
     top_n: int = 15
+    # None decides from the busiest day's flight count; True or False forces a way.
+    split_days: bool | None = None
 
     @property
     def weight_map(self):
@@ -71,7 +82,8 @@ def scored_table(
 ) -> DataFrame:
     """The full scored table (features plus ranks, score and class), lazily."""
     s = settings or ScoringSettings()
-    return daily_difficulty(feature_table(inputs, fallback), s.weight_map, s.quantiles)
+    split = s.split_days if s.split_days is not None else largest_day(clean_flights(inputs.flights)) > MAX_ROWS_PER_DAY_TASK
+    return daily_difficulty(feature_table(inputs, fallback), s.weight_map, s.quantiles, split_days=split)
 
 
 def eda_summary(scored: DataFrame, settings: ScoringSettings | None = None) -> DataFrame:
@@ -109,7 +121,8 @@ def run_scoring(
     write_parquet(features, features_path)
     written_features = spark.read.parquet(features_path)
 
-    scored = daily_difficulty(written_features, s.weight_map, s.quantiles)
+    split = s.split_days if s.split_days is not None else largest_day(written_features) > MAX_ROWS_PER_DAY_TASK
+    scored = daily_difficulty(written_features, s.weight_map, s.quantiles, split_days=split)
     scored_path = os.path.join(out_dir, SCORED_TABLE)
     write_parquet(scored, scored_path)
     persisted = spark.read.parquet(scored_path)
