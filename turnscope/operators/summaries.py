@@ -205,6 +205,27 @@ def destination_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def origin_summary(scored: DataFrame) -> DataFrame:
+    """Per departure station: flights, mean score, percent Difficult and mean key features."""
+    origin = "scheduled_departure_station_code"
+    return (
+        scored.groupBy(origin)
+        .agg(
+            *difficulty_measures(),
+            F.avg("neg_slack_minutes").alias("avg_neg_slack"),
+            F.avg("transfer_bag_ratio").alias("avg_transfer_bag_ratio"),
+            F.avg("special_needs_ratio").alias("avg_special_needs_ratio"),
+            F.avg("pax_load_factor").alias("avg_pax_load_factor"),
+        )
+        .orderBy(F.col("avg_difficulty").desc_nulls_last(), F.col(origin).asc_nulls_last())
+    )
+
+
+def difficulty_by_hour(scored: DataFrame) -> DataFrame:
+    """Per scheduled departure hour (null hour as its own group): flights, mean score, percent Difficult."""
+    return scored.groupBy("sched_dep_hour").agg(*difficulty_measures()).orderBy(F.col("sched_dep_hour").asc_nulls_last())
+
+
 def destination_daily(scored: DataFrame) -> DataFrame:
     """Per day and destination: flights, mean score and percent Difficult."""
     return (

@@ -283,6 +283,14 @@ def destination_table(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.destination_summary(_scored(spark, folder))
 
 
+def origin_table(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.origin_summary(_scored(spark, folder))
+
+
+def hour_table(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.difficulty_by_hour(_scored(spark, folder))
+
+
 def destination_day_table(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.destination_daily(_scored(spark, folder))
 
