@@ -248,16 +248,26 @@ def bag_rollup(bags: DataFrame) -> DataFrame:
     return unpack_key(bag_rollup_keyed(bags))
 
 
-def bag_rollup_approx(bags: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Bag rollup with a HyperLogLog++ estimate of distinct tags in one aggregation level.
-
-    ``rsd`` is the relative standard deviation of the sketch. Transfer rows
-    and the key set are exact.
+def bag_rollup_approx(bags: DataFrame, method: str = "hash", rsd: float = 0.01) -> DataFrame:
+    """Bag rollup with approximate distinct tags; the key set and transfer rows are exact.
+
+    ``method="hash"`` counts distinct 64-bit hashes of the tags in the same
+    two-level plan as the exact rollup, shuffling fixed-width hashes instead
+    of tag text; it is off only when two tags of one flight collide.
+    ``method="sketch"`` keeps one HyperLogLog++ sketch (relative standard
+    deviation ``rsd``) per flight key in a single aggregation level, for
+    keys with very many distinct tags.
     """
     flags = bag_transfer_flags(bags)
-    return unpack_key(
-        flags.groupBy(key_struct().alias(KEY_COL)).agg(
-            F.approx_count_distinct("bag_tag_unique_number", rsd).cast("bigint").alias("total_bags"),
-            F.sum("is_transfer").cast("bigint").alias("transfer_bags"),
+    if method == "sketch":
+        return unpack_key(
+            flags.groupBy(key_struct().alias(KEY_COL)).agg(
+                F.approx_count_distinct("bag_tag_unique_number", rsd).cast("bigint").alias("total_bags"),
+                F.sum("is_transfer").cast("bigint").alias("transfer_bags"),
+            )
         )
+    hashed = flags.withColumn(
+        "bag_tag_unique_number",
+        F.when(F.col("bag_tag_unique_number").isNotNull(), F.xxhash64("bag_tag_unique_number")),
     )
+    return unpack_key(finish_bag_rollup(bag_tag_sums(hashed)))

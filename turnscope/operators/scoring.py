@@ -159,32 +159,45 @@ def daily_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES) -> DataFrame:
     )
 
 
-def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: int = 10000) -> DataFrame:
-    """Classes against approximate per-day cut values (``percentile_approx``).
+# Days with at most this many scores take their cut values from an exact
+# window; larger days from a mergeable quantile sketch.
+EXACT_CUT_MAX_SCORES = 200
+
 
-    The cut values are one aggregate per day with mergeable sketches, joined
-    back on ``day``; adaptive execution broadcasts the per-day table when it
-    is small and splits a hot day otherwise.
+def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: int = 10000) -> DataFrame:
+    """Classes against per-day cut values that are scores near the quantile positions.
+
+    Each cut is a score of the day whose 0-based position is close to
+    ``(n - 1) q``. Large days use ``percentile_approx`` (one aggregate per
+    day over mergeable sketches, rank error at most ``n / accuracy`` plus one
+    position); days of at most ``EXACT_CUT_MAX_SCORES`` scores, where one
+    position is a large share of the day, take the score at the nearest
+    position from a window, whose partitions are small by construction.
+    The per-day table joins back on ``day``; adaptive execution broadcasts
+    it when small and splits a hot day otherwise.
     """
     lo_q, hi_q = quantiles
-    cuts = (
-        df.where(F.col(DAY).isNotNull())
-        .groupBy(DAY)
-        .agg(
-            F.percentile_approx(SCORE, [float(lo_q), float(hi_q)], accuracy).alias("_cuts"),
-            F.count(SCORE).alias("_n"),
-        )
-        .select(DAY, F.col("_cuts")[0].alias("_lo"), F.col("_cuts")[1].alias("_hi"), "_n")
-    )
     score = F.col(SCORE)
-    cls = (
-        F.when(F.col(DAY).isNull(), F.lit(None).cast("string"))
-        .when(F.col("_n") == 0, F.lit(MEDIUM))
-        .when(score.isNull(), F.lit(None).cast("string"))
-        .when(score >= F.col("_hi"), F.lit(DIFFICULT))
-        .when(score <= F.col("_lo"), F.lit(EASY))
-        .otherwise(F.lit(MEDIUM))
+    dated = df.where(F.col(DAY).isNotNull())
+    sketch = dated.groupBy(DAY).agg(
+        F.percentile_approx(SCORE, [float(lo_q), float(hi_q)], accuracy).alias("_cuts"),
+        F.count(SCORE).alias("_n"),
+    )
+    small_days = sketch.where((F.col("_n") > 0) & (F.col("_n") <= EXACT_CUT_MAX_SCORES)).select(DAY, "_n")
+    small = dated.where(score.isNotNull()).join(small_days, DAY, "left_semi")
+    o = Window.partitionBy(DAY).orderBy(score.asc())
+    nearest = small.withColumn("_pos", F.row_number().over(o) - 1).withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(DAY)))
+    exact = nearest.groupBy(DAY).agg(
+        F.max(F.when(F.col("_pos") == F.floor((F.col("_k") - 1) * F.lit(float(lo_q)) + 0.5), score)).alias("_lo_x"),
+        F.max(F.when(F.col("_pos") == F.floor((F.col("_k") - 1) * F.lit(float(hi_q)) + 0.5), score)).alias("_hi_x"),
+    )
+    cuts = sketch.join(exact, DAY, "left").select(
+        DAY,
+        "_n",
+        F.coalesce(F.col("_lo_x"), F.col("_cuts")[0]).alias("_lo"),
+        F.coalesce(F.col("_hi_x"), F.col("_cuts")[1]).alias("_hi"),
     )
+    cls = class_of(score, F.coalesce(F.col("_n"), F.lit(0)), F.col("_lo"), F.col("_hi"))
     return df.join(cuts, DAY, "left").withColumn(CLASS, cls).drop("_lo", "_hi", "_n")
 
 
