@@ -59,6 +59,17 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return scored_table(_inputs(spark, folder))
 
 
+def _scored_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The scored table written once to a fresh run folder, for queries that read it more than once.
+
+    Reading the written copy keeps every later pass a Parquet scan instead of
+    a rerun of the rollups, and cuts the lineage.
+    """
+    path = os.path.join(new_run_folder(spark, name), "scored")
+    sinks.write_parquet(_scored(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(_inputs(spark, folder))
 
@@ -271,7 +282,7 @@ def delay_on_needs_and_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def exploratory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary record, written as one JSON object and returned as read back."""
-    rec = eda_summary(_scored(spark, folder))
+    rec = eda_summary(_scored_once(spark, folder, "eda_summary"))
     out = new_run_folder(spark, "eda_summary")
     sinks.write_json_record(rec, out)
     return spark.read.schema(rec.schema).json(out)
@@ -317,13 +328,13 @@ def hardest_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_to_hardest_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
+    scored = _scored_once(spark, folder, "hardest_destination_flights")
     top = summaries.top_destinations(scored, 5).select(summaries.DEST)
     return scored.join(F.broadcast(top), summaries.DEST, "left_semi").select(*FLIGHT_KEY, DAY, SCORE, CLASS)
 
 
 def feature_zscores(spark: SparkSession, folder: str) -> DataFrame:
-    return regression.standardized_features(_scored(spark, folder))
+    return regression.standardized_features(_scored_once(spark, folder, "standardized_features"))
 
 
 def drivers_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,7 +342,7 @@ def drivers_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drivers_per_destination(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored(spark, folder)
+    scored = _scored_once(spark, folder, "destination_drivers")
     return regression.destination_drivers(scored, summaries.top_destinations(scored, 5), min_flights=3)
 
 
@@ -351,7 +362,7 @@ def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     from turnscope.operators.insights import insight_rows
 
     i = _inputs(spark, folder)
-    scored = scored_table(i)
+    scored = _scored_once(spark, folder, "insight_rows")
     dests = summaries.destination_summary(scored)
     drivers = regression.overall_drivers(scored)
     per_dest = regression.destination_drivers(scored, summaries.top_destinations(scored, 5), min_flights=3)
