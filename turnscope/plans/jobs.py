@@ -70,6 +70,22 @@ def _scored_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str, order=None) -> DataFrame:
+    """Write a result (Parquet and headered CSV) to a fresh run folder and return the written copy.
+
+    ``order`` restores the result's ordering on the copy.
+    """
+    path = os.path.join(new_run_folder(spark, name), name)
+    sinks.write_parquet(df, path)
+    saved = spark.read.parquet(path)
+    sinks.write_csv(saved, path + "_csv")
+    return saved.orderBy(*order) if order else saved
+
+
+def _by_mean(key: str):
+    return [F.col("avg_difficulty").desc_nulls_last(), F.col(key).asc_nulls_last()]
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(_inputs(spark, folder))
 
@@ -182,8 +198,14 @@ def classes_within_day_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship: every flight's feature ranks, score, daily rank and class."""
-    return _scored(spark, folder).select(*score_columns())
+    """The flagship: every flight's feature ranks, score, daily rank and class.
+
+    The full scored table (with every feature column) is persisted for
+    later jobs; the score columns of the persisted copy are returned.
+    """
+    path = os.path.join(new_run_folder(spark, "daily_scores"), "scored")
+    sinks.write_parquet(_scored(spark, folder), path)
+    return spark.read.parquet(path).select(*score_columns())
 
 
 def hardest_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +313,8 @@ def exploratory_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- explanation
 
 def destination_table(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.destination_summary(_scored(spark, folder))
+    return _written(spark, summaries.destination_summary(_scored(spark, folder)), "station_summary",
+                    _by_mean(summaries.DEST))
 
 
 def origin_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +326,8 @@ def hour_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def destination_day_table(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.destination_daily(_scored(spark, folder))
+    order = [F.col(DAY).asc_nulls_last(), *_by_mean(summaries.DEST)]
+    return _written(spark, summaries.destination_daily(_scored(spark, folder)), "station_daily_summary", order)
 
 
 def flights_with_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +340,8 @@ def flights_with_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_table(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
-    return geography.country_summary(scored_table(i), i.airports)
+    return _written(spark, geography.country_summary(scored_table(i), i.airports), "country_summary",
+                    _by_mean(summaries.COUNTRY))
 
 
 def hardest_destinations(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,12 +363,15 @@ def feature_zscores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drivers_overall(spark: SparkSession, folder: str) -> DataFrame:
-    return regression.overall_drivers(_scored(spark, folder))
+    order = [F.col("coef").desc_nulls_last(), F.col("feature")]
+    return _written(spark, regression.overall_drivers(_scored(spark, folder)), "driver_coefficients", order)
 
 
 def drivers_per_destination(spark: SparkSession, folder: str) -> DataFrame:
     scored = _scored_once(spark, folder, "destination_drivers")
-    return regression.destination_drivers(scored, summaries.top_destinations(scored, 5), min_flights=3)
+    drivers = regression.destination_drivers(scored, summaries.top_destinations(scored, 5), min_flights=3)
+    order = [F.col("destination"), F.col("coef").desc_nulls_last(), F.col("feature")]
+    return _written(spark, drivers, "destination_driver_coeffs", order)
 
 
 def strongest_drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +395,8 @@ def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     drivers = regression.overall_drivers(scored)
     per_dest = regression.destination_drivers(scored, summaries.top_destinations(scored, 5), min_flights=3)
     countries = geography.country_summary(scored, i.airports) if i.airports is not None else None
-    return insight_rows(dests, drivers, regression.top_drivers(per_dest), countries)
+    rows = insight_rows(dests, drivers, regression.top_drivers(per_dest), countries)
+    return _written(spark, rows, "insight_rows", [F.col("section"), F.col("position")])
 
 
 # ---------------------------------------------------------------- whole jobs
