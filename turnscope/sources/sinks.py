@@ -38,14 +38,18 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a ``write_csv`` export with the given DDL schema."""
+    """Read back a ``write_csv`` export with the given DDL schema.
+
+    An unquoted empty field reads as null and a quoted empty field as the
+    empty string; the null marker is set to a character that never occurs
+    so that it does not turn empty strings into nulls as well.
+    """
     return (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("nullValue", "\u0000")
         .schema(schema)
         .csv(path)
     )
