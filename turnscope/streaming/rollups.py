@@ -52,20 +52,34 @@ REMARK_GRAIN = ["_rk"]
 REMARK_KEY = ["record_locator", "flight_number", "scheduled_departure_date_local"]
 
 
-def append_batch(log: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that appends a batch's updated groups under its batch id."""
+DAY_PART = "_day"
+
+
+def append_batch(log: str, by_day: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that appends a batch's updated groups with its batch id.
+
+    With ``by_day`` the log is partitioned by the flight day of each group,
+    so rescoring a few days reads only their partitions.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(log)
+        rows = batch.withColumn(BATCH, F.lit(batch_id))
+        if by_day:
+            day = F.col(f"{KEY_COL}.scheduled_departure_date_local")
+            rows.withColumn(DAY_PART, day).write.mode("append").partitionBy(DAY_PART).parquet(log)
+        else:
+            rows.write.mode("append").partitionBy(BATCH).parquet(log)
 
     return write
 
 
-def latest(spark: SparkSession, log: str, grain: list[str], schema=None) -> DataFrame:
+def latest(spark: SparkSession, log: str, grain: list[str], schema=None, days: DataFrame | None = None) -> DataFrame:
     """The current value of every group: its row from the highest batch id.
 
     Before the first batch the log does not exist; with ``schema`` (the
-    update rows' schema) that reads as no groups.
+    update rows' schema) that reads as no groups. ``days`` (a one-column
+    ``day`` table) keeps only those days' groups of a log partitioned by day,
+    which prunes the other days' partitions.
     """
     try:
         rows = spark.read.parquet(log)
@@ -73,7 +87,10 @@ def latest(spark: SparkSession, log: str, grain: list[str], schema=None) -> Data
         if schema is None:
             raise
         rows = spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0))
-    values = [c for c in rows.columns if c not in grain and c != BATCH]
+    if days is not None and DAY_PART in rows.columns:
+        d = days.select(F.col("day").alias("_d")).distinct()
+        rows = rows.join(F.broadcast(d), rows[DAY_PART].eqNullSafe(d["_d"]), "left_semi")
+    values = [c for c in rows.columns if c not in grain and c not in (BATCH, DAY_PART)]
     newest = rows.groupBy(*grain).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*grain, *[F.col(f"_v.{c}").alias(c) for c in values])
 
@@ -85,13 +102,19 @@ def _start(
     name: str,
     available_now: bool,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    by_day: bool = False,
 ) -> StreamingQuery:
-    writer = append_batch(log)
+    writer = append_batch(log, by_day)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, batch_id)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        # The batch is read more than once (log write, then the callback); keep it for this batch only.
+        batch.persist()
+        try:
+            writer(batch, batch_id)
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -114,8 +137,8 @@ def start_bag_rollup(
     )
 
 
-def bag_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    return finish_bag_rollup(latest(spark, os.path.join(folder, "bag_log"), BAG_GRAIN, schema))
+def bag_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None, days=None) -> DataFrame:
+    return finish_bag_rollup(latest(spark, os.path.join(folder, "bag_log"), BAG_GRAIN, schema, days))
 
 
 def read_bag_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +174,9 @@ def booking_choices_from_log(spark: SparkSession, folder: str, schema=None) -> D
     return fallback_choices(totals)
 
 
-def booking_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    legs = latest(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema)
+def booking_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None, days=None) -> DataFrame:
+    """Booking rollup of the given days (all days by default); the fallbacks still use every row."""
+    legs = latest(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema, days)
     return finish_booking_rollup(legs, booking_choices_from_log(spark, folder, schema))
 
 
@@ -194,8 +218,10 @@ def start_ssr_rollup(
     ]
 
 
-def ssr_rollup_keyed_from_log(spark: SparkSession, folder: str, leg_schema=None, remark_schema=None) -> DataFrame:
-    legs = latest(spark, os.path.join(folder, "leg_log"), BOOKING_GRAIN, leg_schema)
+def ssr_rollup_keyed_from_log(
+    spark: SparkSession, folder: str, leg_schema=None, remark_schema=None, days=None
+) -> DataFrame:
+    legs = latest(spark, os.path.join(folder, "leg_log"), BOOKING_GRAIN, leg_schema, days)
     counts = latest(spark, os.path.join(folder, "remark_log"), REMARK_GRAIN, remark_schema)
     keyed = legs.withColumn(
         "_rk",

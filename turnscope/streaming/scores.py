@@ -65,24 +65,25 @@ class DailyScoreStream:
 
     # ------------------------------------------------------------ rescoring
 
-    def _rollups(self):
+    def _rollups(self, days: DataFrame | None):
         s, f = self.spark, self.folder
-        pnr = R.booking_rollup_keyed_from_log(s, f, self.schemas["booking"])
-        bags = R.bag_rollup_keyed_from_log(s, f, self.schemas["bag"])
-        ssr = R.ssr_rollup_keyed_from_log(s, f, self.schemas["leg"], self.schemas["remark"])
+        pnr = R.booking_rollup_keyed_from_log(s, f, self.schemas["booking"], days)
+        bags = R.bag_rollup_keyed_from_log(s, f, self.schemas["bag"], days)
+        ssr = R.ssr_rollup_keyed_from_log(s, f, self.schemas["leg"], self.schemas["remark"], days)
         return pnr, bags, ssr
 
     def rescore(self, days: DataFrame | None) -> None:
         """Rescore ``days`` (a one-column ``day`` table; ``None`` means every day)."""
         flights = self.flights
         if days is not None:
-            d = days.select(F.col(DAY).alias("_d")).distinct()
+            days = days.select(DAY).distinct()
+            d = days.select(F.col(DAY).alias("_d"))
             if d.isEmpty():
                 return
             flights = flights.join(
                 F.broadcast(d), flights["scheduled_departure_date_local"].eqNullSafe(d["_d"]), "left_semi"
             )
-        pnr, bags, ssr = self._rollups()
+        pnr, bags, ssr = self._rollups(days)
         scored = daily_difficulty(add_features(assemble(flights, pnr, bags, ssr)))
         (
             scored.select(*score_columns())
@@ -149,7 +150,7 @@ class DailyScoreStream:
         queries = []
         for feed, (log, ckpt) in logs.items():
             q = R._start(self.updates[feed], os.path.join(f, log), os.path.join(f, ckpt), f"scores_{feed}",
-                         available_now, self._after(feed))
+                         available_now, self._after(feed), by_day=feed != "remark")
             if available_now:
                 R.run_until_caught_up([q])
             queries.append(q)
