@@ -14,6 +14,8 @@ def _canon(v):
         return None
     if isinstance(v, np.datetime64) and np.isnat(v):
         return None
+    if hasattr(v, "asDict"):
+        return {k: _canon(x) for k, x in v.asDict().items()}
     if isinstance(v, float | np.floating):
         return None if math.isnan(v) else float(v)
     if isinstance(v, bool | np.bool_):
