@@ -31,7 +31,7 @@ def histogram(df: DataFrame, value: Column, bins: int = BINS) -> DataFrame:
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
     )
-    lo, hi = F.col("lo"), F.col("hi")
+    lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
     guess = F.least(
         F.greatest(F.floor((F.col("v") - lo) / (hi - lo) * F.lit(float(bins))), F.lit(0)), F.lit(bins - 1)
     ).cast("int")
@@ -42,17 +42,16 @@ def histogram(df: DataFrame, value: Column, bins: int = BINS) -> DataFrame:
         .otherwise(F.col("k0"))
     )
     counts = (
-        vals.crossJoin(F.broadcast(rng))
-        .withColumn("k0", guess)
+        vals.withColumn("k0", guess)
         .select((k + 1).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    all_bins = rng.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    all_bins = rng.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     all_bins = all_bins.select(
         F.col("bin").cast("int").alias("bin"),
-        bin_edge(lo, hi, F.col("bin") - 1, bins).alias("lo"),
-        bin_edge(lo, hi, F.col("bin"), bins).alias("hi"),
+        bin_edge(F.col("_lo"), F.col("_hi"), F.col("bin") - 1, bins).alias("lo"),
+        bin_edge(F.col("_lo"), F.col("_hi"), F.col("bin"), bins).alias("hi"),
     )
     return (
         all_bins.join(counts, "bin", "left")

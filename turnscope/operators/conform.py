@@ -145,24 +145,25 @@ def fallback_choices(totals: DataFrame) -> DataFrame:
     )
 
 
-def apply_fallbacks(df: DataFrame, prefix: str = "") -> DataFrame:
-    """Choose the reading of each count given the ``*_fallback`` columns.
+def apply_fallbacks(df: DataFrame, choices: DataFrame, prefix: str = "") -> DataFrame:
+    """Choose the reading of each count given the one-row ``choices`` table.
 
-    Works on rows (``prefix=''``) or on per-key sums of the readings, since
-    every choice is linear: a sum of chosen readings is the chosen sum.
+    Each choice is read as a scalar subquery (computed once, then a
+    constant in every task). Works on rows (``prefix=''``) or on per-key
+    sums of the readings, since every choice is linear: a sum of chosen
+    readings is the chosen sum.
     """
     p = prefix
+    pax, basic, child, stroller = (
+        choices.select(c).scalar() for c in ("pax_fallback", "basic_fallback", "child_fallback", "stroller_fallback")
+    )
     return df.withColumns(
         {
-            "total_pax": F.when(F.col("pax_fallback"), F.col(f"{p}rows").cast("double")).otherwise(F.col(f"{p}pax")),
+            "total_pax": F.when(pax, F.col(f"{p}rows").cast("double")).otherwise(F.col(f"{p}pax")),
             "lap_child_count": F.col(f"{p}lap_children").cast("double"),
-            "basic_economy_pax": F.when(F.col("basic_fallback"), F.col(f"{p}basic_flag").cast("double")).otherwise(
-                F.col(f"{p}basic_count")
-            ),
-            "child_count": F.when(F.col("child_fallback"), F.col(f"{p}child_flag").cast("double")).otherwise(
-                F.col(f"{p}child_num")
-            ),
-            "stroller_users": F.when(F.col("stroller_fallback"), F.col(f"{p}stroller_flag").cast("double")).otherwise(
+            "basic_economy_pax": F.when(basic, F.col(f"{p}basic_flag").cast("double")).otherwise(F.col(f"{p}basic_count")),
+            "child_count": F.when(child, F.col(f"{p}child_flag").cast("double")).otherwise(F.col(f"{p}child_num")),
+            "stroller_users": F.when(stroller, F.col(f"{p}stroller_flag").cast("double")).otherwise(
                 F.col(f"{p}stroller_num")
             ),
         }
@@ -174,12 +175,12 @@ def booking_fallbacks(bookings: DataFrame) -> DataFrame:
 
     A count whose numeric reading sums to 0 over every booking row falls back
     to its flag (passengers fall back to 1 per row). The totals are one
-    global aggregate joined back as a single broadcast row.
+    global aggregate, read back as scalar subqueries.
     """
     conformed = conform_bookings(bookings)
     choices = fallback_choices(reading_totals(conformed))
     rows = conformed.withColumn("rows", F.lit(1))
-    chosen = apply_fallbacks(rows.crossJoin(F.broadcast(choices)))
+    chosen = apply_fallbacks(rows, choices)
     return chosen.select(
         "record_locator", *FLIGHT_KEY,
         "total_pax", "lap_child_count", "basic_economy_pax", "child_count", "stroller_users",

@@ -54,7 +54,8 @@ def driver_lines(drivers: DataFrame) -> DataFrame:
     spark = drivers.sparkSession
     fallback = spark.createDataFrame([("drivers", 1, None, NO_REGRESSION_TEXT)], ROW_SCHEMA)
     # The fallback line stands in only when no coefficient was fitted.
-    return lines.unionByName(fallback.join(F.broadcast(fitted.select(F.lit(1).alias("_any")).limit(1)), how="left_anti"))
+    none_fitted = fitted.select(F.count(F.lit(1)) == 0).scalar()
+    return lines.unionByName(fallback.where(none_fitted))
 
 
 def destination_driver_lines(top_drivers: DataFrame) -> DataFrame:

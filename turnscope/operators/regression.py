@@ -179,12 +179,14 @@ def standardized_features(scored: DataFrame, features=DRIVER_FEATURES) -> DataFr
             )
         ]
     )
-    joined = rows.crossJoin(F.broadcast(stats))
+    def stat(name: str) -> Column:
+        return stats.select(name).scalar()
+
     zs = [
-        F.when(F.col(f"_var{i}"), (F.col(f) - F.col(f"_mu{i}")) / F.col(f"_sd{i}")).otherwise(F.lit(0.0)).alias(f"{f}_z")
+        F.when(stat(f"_var{i}"), (F.col(f) - stat(f"_mu{i}")) / stat(f"_sd{i}")).otherwise(F.lit(0.0)).alias(f"{f}_z")
         for i, f in enumerate(feats)
     ]
-    return joined.select(*FLIGHT_KEY, DAY, *zs)
+    return rows.select(*FLIGHT_KEY, DAY, *zs)
 
 
 def overall_drivers(scored: DataFrame, features=DRIVER_FEATURES, min_rows: int = 20) -> DataFrame:

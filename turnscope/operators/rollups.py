@@ -64,7 +64,7 @@ def finish_booking_rollup(leg_sums: DataFrame, choices: DataFrame, has_booking_i
         F.sum("rows").alias("s_rows"),
         (F.count("record_locator") if has_booking_id else F.sum("dated_rows")).alias("pnr_count"),
     )
-    chosen = apply_fallbacks(per_key.crossJoin(F.broadcast(choices)), prefix="s_")
+    chosen = apply_fallbacks(per_key, choices, prefix="s_")
     return chosen.select(KEY_COL, *BOOKING_COUNT_COLUMNS)
 
 
@@ -189,7 +189,7 @@ def booking_and_remark_rollup_keyed(
         (F.count("record_locator") if has_id else F.sum("dated_rows")).alias("pnr_count"),
         *[F.sum(c).cast("bigint").alias(c) for c in SSR_COUNT_COLUMNS],
     )
-    chosen = apply_fallbacks(per_key.crossJoin(F.broadcast(choices)), prefix="s_")
+    chosen = apply_fallbacks(per_key, choices, prefix="s_")
     return chosen.select(KEY_COL, *BOOKING_COUNT_COLUMNS, *SSR_COUNT_COLUMNS)
 
 

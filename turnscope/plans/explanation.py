@@ -87,4 +87,4 @@ def headline_summary(scored: DataFrame, top_n: int = 5) -> DataFrame:
             lambda s: s["scheduled_arrival_station_code"],
         ).alias("top_destinations")
     )
-    return metrics.crossJoin(top)
+    return metrics.select("*", top.select("top_destinations").scalar().alias("top_destinations"))

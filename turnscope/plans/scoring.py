@@ -99,10 +99,17 @@ def eda_summary(scored: DataFrame, settings: ScoringSettings | None = None) -> D
         metrics.append(mean_transfer_ratio_column())
     metrics.append(F.avg("pax_load_factor").alias("avg_load_factor"))
     base = scored.agg(*metrics)
-    slope = load_delay_slope(scored).select("load_vs_delay_slope")
-    reg = delay_regression(scored).select("delay_coeff_special_needs", "delay_coeff_load_factor")
+    slope = load_delay_slope(scored)
+    reg = delay_regression(scored)
     profile = ratio_profile_record(scored)
-    return base.crossJoin(slope).crossJoin(reg).crossJoin(profile)
+    # The model results and ratio statistics are one-row aggregates, attached as scalar subqueries.
+    return base.select(
+        "*",
+        slope.select("load_vs_delay_slope").scalar().alias("load_vs_delay_slope"),
+        reg.select("delay_coeff_special_needs").scalar().alias("delay_coeff_special_needs"),
+        reg.select("delay_coeff_load_factor").scalar().alias("delay_coeff_load_factor"),
+        *[profile.select(c).scalar().alias(c) for c in profile.columns],
+    )
 
 
 def run_scoring(
