@@ -50,3 +50,16 @@ def test_prefix_sums_on_one_hot_day_match_brute_force(spark):
     assert (merged["_total"] == merged["total"]).all()
     ranged = df.where(F.col("day") == "2025-01-01").repartitionByRange(8, "day", "v", "id")
     assert ranged.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+
+
+def test_split_days_on_a_single_hot_day(spark, data_root):
+    from pyspark.sql import functions as F
+
+    # Every flight moved onto one day, so that day holds all rows.
+    features = feature_table(load_inputs(spark, os.path.join(data_root, "sf0.01")))
+    hot = features.withColumn("day", F.when(F.col("day").isNotNull(), F.to_date(F.lit("2025-07-01"))))
+    cols = score_columns()
+    windows = daily_difficulty(hot).select(*cols).toPandas()
+    split = daily_difficulty(hot, split_days=True).select(*cols).toPandas()
+    assert_same_rows(split, windows, rel=0, abs_=0)
+    assert windows["daily_rank"].max() == hot.where(F.col("day").isNotNull()).count()
