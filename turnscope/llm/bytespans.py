@@ -21,7 +21,7 @@ from turnscope.llm.repeats import Repeats, covered, with_runs
 from turnscope.llm.windows import mixed
 
 THRESHOLD = 200
-DIGIT = 96
+DIGIT = 128
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 

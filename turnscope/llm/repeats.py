@@ -111,7 +111,9 @@ def repeated_stretches(docs: DataFrame, what: Repeats) -> DataFrame:
     totals = windows.groupBy("window").agg(F.min("owner").alias("least"), F.max("owner").alias("most"), F.sum("copies").alias("total")).filter(repeats("least", "most", "total"))
     # Contents with several copies are settled above.
     open_windows = windows if what.earlier else windows.filter("copies = 1")
-    single = open_windows.select("window", "key", "at", "owner").join(totals.select("window", "least"), "window")
+    totals = written(totals.select("window", "least"), "repeated-windows")
+    likely = key_filter(F.col("window"), totals)(F.col("window"))
+    single = open_windows.select("window", "key", "at", "owner").filter(likely).join(totals, "window")
     single = single.filter(F.col("owner") > F.col("least")) if what.earlier else single
     runs = settled.union(single.select("key", "at", F.lit(1)))
     return runs.groupBy("key").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
