@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 # ISO date, optionally followed by a space or `T` and anything (a time that is ignored).
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T].*)?$"
@@ -32,9 +32,14 @@ def lenient_date(c) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
-def lenient_timestamp(c) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` (or with ``T``) as a zone-less wall-clock timestamp; junk is null."""
+def lenient_timestamp(c, dtype=None) -> Column:
+    """``YYYY-MM-DD HH:MM:SS`` (or with ``T``) as a zone-less wall-clock timestamp; junk is null.
+
+    With ``dtype`` a timestamp type, the value is kept as it is, fractions of a second included.
+    """
     c = _as_col(c)
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return c.cast("timestamp_ntz")
     text = c.cast("string")
     return F.when(
         text.rlike(ISO_TIMESTAMP_PATTERN),

@@ -55,7 +55,7 @@ def has_request(c) -> Column:
 
 def whole_word_pattern(codes: list[str]) -> str:
     alternatives = "|".join(codes)
-    return rf"(?U)\b(?:{alternatives})\b"
+    return rf"(?<![\p{{L}}\p{{N}}_])(?:{alternatives})(?![\p{{L}}\p{{N}}_])"
 
 
 def has_code(c, codes: list[str]) -> Column:

@@ -69,7 +69,7 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         out["scheduled_departure_date_local"] = lenient_date("scheduled_departure_date_local")
     for c in FLIGHT_TIMES:
         if c in types:
-            out[c] = lenient_timestamp(c)
+            out[c] = lenient_timestamp(c, flights.schema[c].dataType)
     for c in FLIGHT_NUMBERS:
         if c in types:
             out[c] = lenient_number(F.col(c), dtype=flights.schema[c].dataType)

@@ -15,7 +15,7 @@ matches them, without another shuffle of the rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnscope.functions import SSR_CATEGORY_CODES, has_code, has_request, is_transfer_bag, lenient_date
@@ -57,15 +57,20 @@ def finish_booking_rollup(leg_sums: DataFrame, choices: DataFrame, has_booking_i
     """Second level: per flight key (struct ``_fk``), with the fallback choices applied.
 
     ``choices`` is the one-row table of ``fallback_choices``; every choice is
-    linear in the rows, so choosing on per-key sums equals summing chosen rows.
+    linear in the rows, so summing chosen leg sums equals summing chosen rows.
+    The grouping comes last, so that Spark knows the result to be unique by
+    key and drops the whole rollup from a plan that needs none of its columns.
     """
-    per_key = leg_sums.groupBy(KEY_COL).agg(
-        *[F.sum(c).alias(f"s_{c}") for c in BOOKING_READINGS],
-        F.sum("rows").alias("s_rows"),
-        (F.count("record_locator") if has_booking_id else F.sum("dated_rows")).alias("pnr_count"),
-    )
-    chosen = apply_fallbacks(per_key.crossJoin(F.broadcast(choices)), prefix="s_")
-    return chosen.select(KEY_COL, *BOOKING_COUNT_COLUMNS)
+    return _chosen_legs(leg_sums, choices).groupBy(KEY_COL).agg(*_booking_counts(has_booking_id))
+
+
+def _chosen_legs(leg_sums: DataFrame, choices: DataFrame) -> DataFrame:
+    return apply_fallbacks(leg_sums.crossJoin(F.broadcast(choices)))
+
+
+def _booking_counts(has_booking_id: bool) -> list[Column]:
+    sums = [F.sum(c).alias(c) for c in BOOKING_COUNT_COLUMNS if c != "pnr_count"]
+    return [*sums, (F.count("record_locator") if has_booking_id else F.sum("dated_rows")).alias("pnr_count")]
 
 
 def booking_rollup_keyed(bookings: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
@@ -183,14 +188,8 @@ def booking_and_remark_rollup_keyed(
         ]
     )
     aligned = legs.withColumn("_rk", leg_key).join(counts, "_rk", "left").fillna(0, subset=SSR_COUNT_COLUMNS)
-    per_key = aligned.groupBy(KEY_COL).agg(
-        *[F.sum(c).alias(f"s_{c}") for c in BOOKING_READINGS],
-        F.sum("rows").alias("s_rows"),
-        (F.count("record_locator") if has_id else F.sum("dated_rows")).alias("pnr_count"),
-        *[F.sum(c).cast("bigint").alias(c) for c in SSR_COUNT_COLUMNS],
-    )
-    chosen = apply_fallbacks(per_key.crossJoin(F.broadcast(choices)), prefix="s_")
-    return chosen.select(KEY_COL, *BOOKING_COUNT_COLUMNS, *SSR_COUNT_COLUMNS)
+    requests = [F.sum(c).cast("bigint").alias(c) for c in SSR_COUNT_COLUMNS]
+    return _chosen_legs(aligned, choices).groupBy(KEY_COL).agg(*_booking_counts(has_id), *requests)
 
 
 def ssr_rollup_keyed(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
@@ -248,26 +247,17 @@ def bag_rollup(bags: DataFrame) -> DataFrame:
     return unpack_key(bag_rollup_keyed(bags))
 
 
-def bag_rollup_approx(bags: DataFrame, method: str = "hash", rsd: float = 0.01) -> DataFrame:
+def bag_rollup_approx(bags: DataFrame, size: int = 17) -> DataFrame:
     """Bag rollup with approximate distinct tags; the key set and transfer rows are exact.
 
-    ``method="hash"`` counts distinct 64-bit hashes of the tags in the same
-    two-level plan as the exact rollup, shuffling fixed-width hashes instead
-    of tag text; it is off only when two tags of one flight collide.
-    ``method="sketch"`` keeps one HyperLogLog++ sketch (relative standard
-    deviation ``rsd``) per flight key in a single aggregation level, for
-    keys with very many distinct tags.
+    Each flight keeps one HyperLogLog sketch of ``2 ** size`` slots, which
+    tasks fill before the shuffle, so no row for each tag is moved. Small
+    sketches count exactly; the expected error of large ones is about 0.2%.
     """
     flags = bag_transfer_flags(bags)
-    if method == "sketch":
-        return unpack_key(
-            flags.groupBy(key_struct().alias(KEY_COL)).agg(
-                F.approx_count_distinct("bag_tag_unique_number", rsd).cast("bigint").alias("total_bags"),
-                F.sum("is_transfer").cast("bigint").alias("transfer_bags"),
-            )
+    tags = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("bag_tag_unique_number", size)), F.lit(0))
+    return unpack_key(
+        flags.groupBy(key_struct().alias(KEY_COL)).agg(
+            tags.cast("bigint").alias("total_bags"), F.sum("is_transfer").cast("bigint").alias("transfer_bags")
         )
-    hashed = flags.withColumn(
-        "bag_tag_unique_number",
-        F.when(F.col("bag_tag_unique_number").isNotNull(), F.xxhash64("bag_tag_unique_number")),
     )
-    return unpack_key(finish_bag_rollup(bag_tag_sums(hashed)))

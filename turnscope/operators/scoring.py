@@ -7,14 +7,12 @@ Each flight is compared with the other flights of its day only:
 * ``daily_rank``        1 for the hardest flight of the day, ties by flight key
 * ``daily_classes``     Easy / Medium / Difficult against the day's score quantiles
 
-All four are built from counts within a day: the number of non-null values
-``n``, the number strictly below a value and the number at or below it. They
-are evaluated with window aggregates over one ``partitionBy(day)``, so the
-whole scoring costs a single shuffle on ``day`` plus one sort per ordering.
+All four are built from running counts within a day: how many values lie
+below a value, and how many there are. ``prefix_sums_within`` computes them
+over range partitions, so a day may hold any share of the flights.
 
-The class cut points are the day's linearly interpolated quantiles, read
-from the scores at the two order statistics around ``(n - 1) q`` with window
-aggregates, so no per-day buffer of distinct scores is built.
+The class cut points are the day's linearly interpolated quantiles, read from
+the scores at the two order statistics around ``(n - 1) q``.
 
 Rows with a null day belong to no day and get null ranks, scores and classes.
 """
@@ -27,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnscope.keys import FLIGHT_KEY, key_order
+from turnscope.operators.ranking import prefix_sums_within
 
 DEFAULT_WEIGHTS: "OrderedDict[str, float]" = OrderedDict(
     [
@@ -44,39 +43,47 @@ CLASS = "difficulty_class"
 EASY, MEDIUM, DIFFICULT = "Easy", "Medium", "Difficult"
 
 
-def _day_window() -> Window:
-    return Window.partitionBy(DAY)
+#: A table with one row a day is broadcast up to this many rows, and joined by shuffle beyond.
+MAX_BROADCAST_DAYS = 1_000_000
 
 
-def average_percentile_rank(value: Column, day: Column = None) -> Column:
-    """Average 1-based rank of ``value`` among the day's non-null values, over their count.
-
-    A day with at most one distinct non-null value gives 0 on every row,
-    nulls included; a null value otherwise gives null; a null day gives null.
-    """
-    day = F.col(DAY) if day is None else day
-    p = _day_window()
-    o = p.orderBy(value.asc_nulls_last())
-    n = F.count(value).over(p)
-    lowest, highest = F.min(value).over(p), F.max(value).over(p)
-    # rank() is 1 + (values below); count over the default range frame is (values at or below).
-    avg_rank = (F.rank().over(o) + F.count(value).over(o)) / F.lit(2.0)
-    return (
-        F.when(day.isNull(), F.lit(None).cast("double"))
-        .when(lowest.isNull() | (lowest == highest), F.lit(0.0))
-        .when(value.isNotNull(), avg_rank / n)
-    )
+def _per_day(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_DAYS else df
 
 
 def percentile_ranks(df: DataFrame, features) -> DataFrame:
-    """Add ``<feature>_pr`` for each feature; a feature that is not a column gets 0 on every row."""
-    out = {}
-    for f in features:
-        if f in df.columns:
-            out[f"{f}_pr"] = average_percentile_rank(F.col(f).cast("double"))
-        else:
-            out[f"{f}_pr"] = F.lit(0.0)
-    return df.withColumns(out)
+    """Add ``<feature>_pr``: the average 1-based rank of the value among the day's non-null values, over their count.
+
+    A day with at most one distinct non-null value gives 0 on every row, nulls
+    included; a null value otherwise gives null; a null day gives null. A
+    feature that is not a column gets 0 on every row.
+
+    All features are ranked together: their values are counted by day,
+    feature and value, and running sums over these counts give the ranks.
+    """
+    present = [f for f in features if f in df.columns]
+    missing = {f"{f}_pr": F.lit(0.0) for f in features if f not in present}
+    if not present:
+        return df.withColumns(missing)
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in present])
+    counts = (
+        df.where(F.col(DAY).isNotNull())
+        .select(DAY, F.explode(values).alias("_f"))
+        .where(F.col("_f.value").isNotNull())
+        .groupBy(F.struct(DAY, "_f.feature").alias("_group"), F.col("_f.value").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    below = prefix_sums_within(counts, "_group", [F.col("_v").asc()], F.col("_c"))
+    rank = (F.col("_before") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("_total")
+    ranks = below.select(F.col(f"_group.{DAY}").alias(DAY), F.col("_group.feature").alias("_feature"), "_v", rank.alias("_rank"), (F.col("_c") < F.col("_total")).alias("_varied"))
+    varied = ranks.where("_varied").groupBy(DAY).agg(F.collect_set("_feature").alias("_features"))
+    out = df.join(_per_day(varied), DAY, "left")
+    for f in present:
+        own = ranks.where(F.col("_feature") == f).select(DAY, F.col("_v").alias("_value"), F.col("_rank").alias(f"{f}_pr"))
+        out = out.withColumn("_value", F.col(f).cast("double")).join(own, [DAY, "_value"], "left").drop("_value")
+        varies = F.coalesce(F.array_contains("_features", f), F.lit(False))
+        out = out.withColumn(f"{f}_pr", F.when(F.col(DAY).isNull(), F.lit(None).cast("double")).when(~varies, F.lit(0.0)).otherwise(F.col(f"{f}_pr")))
+    return out.drop("_features").withColumns(missing) if missing else out.drop("_features")
 
 
 def weighted_score(df: DataFrame, weights) -> DataFrame:
@@ -88,29 +95,6 @@ def weighted_score(df: DataFrame, weights) -> DataFrame:
     return df.withColumn(SCORE, score if score is not None else F.lit(0.0))
 
 
-def daily_rank(df: DataFrame, tie_columns=FLIGHT_KEY) -> DataFrame:
-    """``daily_rank`` 1..n within each day, highest score first, ties by ``tie_columns`` ascending."""
-    o = _day_window().orderBy(F.col(SCORE).desc_nulls_last(), *key_order(tie_columns))
-    rank = F.when(F.col(DAY).isNotNull() & F.col(SCORE).isNotNull(), F.row_number().over(o))
-    return df.withColumn(RANK, rank.cast("int"))
-
-
-def interpolated_cut(score: Column, n: Column, pos: Column, q: float) -> Column:
-    """The day's ``q`` quantile of non-null scores, interpolated linearly between order statistics.
-
-    The virtual position is ``(n - 1) q``; with ``a`` and ``b`` the scores at
-    its floor and the next position and ``t`` its fraction, the value is
-    ``a + (b - a) t``, or ``b - (b - a)(1 - t)`` when ``t >= 0.5``, the same
-    floating-point steps as NumPy's linear method, so a score tied with the
-    cut to the last bit classes the same way.
-    """
-    p = _day_window()
-    prev, nxt, t = cut_positions(n, q)
-    a = F.max(F.when(pos == prev, score)).over(p)
-    b = F.max(F.when(pos == nxt, score)).over(p)
-    return lerp(a, b, t)
-
-
 def cut_positions(n: Column, q: float):
     """Floor and next 0-based positions of the virtual position ``(n - 1) q``, and its fraction."""
     virtual = (n - 1).cast("double") * F.lit(float(q))
@@ -136,189 +120,94 @@ def class_of(score: Column, n: Column, lo: Column, hi: Column) -> Column:
     )
 
 
-def daily_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES) -> DataFrame:
-    """``difficulty_class`` against the day's interpolated score quantiles; Difficult wins ties.
+def rank_and_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES, tie_columns=FLIGHT_KEY) -> DataFrame:
+    """Add ``daily_rank`` and ``difficulty_class`` from positions in the day's score order.
 
-    The order statistics come from one ascending ordering of the day's
-    scores (nulls last), in the same window partition as the ranks.
+    ``daily_rank`` is 1..n within each day, highest score first, ties by
+    ``tie_columns`` ascending; null scores and null days get none. The class
+    cut values are the day's linearly interpolated score quantiles, read off
+    the rows at the order statistics around ``(n - 1) q``; Difficult wins ties.
     """
     lo_q, hi_q = quantiles
     score = F.col(SCORE)
-    p = _day_window()
-    o = p.orderBy(score.asc_nulls_last())
-    n = F.count(score).over(p)
-    pos = F.row_number().over(o) - 1
-    staged = df.withColumn("_pos", pos).withColumn("_n", n)
-    lo = interpolated_cut(score, F.col("_n"), F.col("_pos"), lo_q)
-    hi = interpolated_cut(score, F.col("_n"), F.col("_pos"), hi_q)
-    return (
-        staged.withColumn("_lo", lo)
-        .withColumn("_hi", hi)
-        .withColumn(CLASS, class_of(score, F.col("_n"), F.col("_lo"), F.col("_hi")))
-        .drop("_pos", "_n", "_lo", "_hi")
-    )
+    has = F.col(DAY).isNotNull() & score.isNotNull()
+    cols = df.columns
+    placed = prefix_sums_within(df.where(has), DAY, [score.desc(), *key_order(tie_columns)])
+    ranked = placed.withColumn(RANK, (F.col("_before") + 1).cast("int"))
+    n, position = F.col("_total"), F.col("_total") - 1 - F.col("_before")
+    parts = [F.max(n).cast("long").alias("_n")]
+    for name, q in (("lo", lo_q), ("hi", hi_q)):
+        previous, following, share = cut_positions(n, q)
+        parts += [
+            F.max(F.when(position == previous, score)).alias(f"_{name}_a"),
+            F.max(F.when(position == following, score)).alias(f"_{name}_b"),
+            F.max(share).alias(f"_{name}_t"),
+        ]
+    cuts = ranked.groupBy(DAY).agg(*parts)
+    cuts = cuts.select(DAY, "_n", *[lerp(F.col(f"_{c}_a"), F.col(f"_{c}_b"), F.col(f"_{c}_t")).alias(f"_{c}") for c in ("lo", "hi")])
+    unranked = df.where(~has).withColumn(RANK, F.lit(None).cast("int"))
+    rows = ranked.select(*cols, RANK).unionByName(unranked.select(*cols, RANK))
+    with_cuts = rows.join(_per_day(cuts), DAY, "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+    return with_cuts.withColumn(CLASS, class_of(score, F.col("_n"), F.col("_lo"), F.col("_hi"))).drop("_n", "_lo", "_hi")
 
 
-# Days with at most this many scores take their cut values from an exact
-# window; larger days from a mergeable quantile sketch.
-EXACT_CUT_MAX_SCORES = 200
+def daily_rank(df: DataFrame, tie_columns=FLIGHT_KEY) -> DataFrame:
+    """Add ``daily_rank`` (see ``rank_and_classes``)."""
+    return rank_and_classes(df, tie_columns=tie_columns).drop(CLASS)
+
+
+def daily_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES) -> DataFrame:
+    """Add ``difficulty_class`` (see ``rank_and_classes``)."""
+    return rank_and_classes(df, quantiles, tie_columns=()).drop(RANK)
+
+
+def _nearest_score(n: Column, q: float, cut: str) -> Column:
+    """Of a cut value and its neighbours, the one whose position is nearest to ``(n - 1) q``."""
+    wanted = (n - 1) * F.lit(float(q))
+    below, upto = F.col(f"{cut}_below"), F.col(f"{cut}_upto")
+    distances = F.array(
+        F.struct(F.greatest(below - wanted, wanted - (upto - 1), F.lit(0.0)).alias("d"), F.lit(0).alias("o"), F.col(cut).alias("v")),
+        F.struct(F.abs(wanted - (below - 1)).alias("d"), F.lit(1).alias("o"), F.col(f"{cut}_before").alias("v")),
+        F.struct(F.abs(upto - wanted).alias("d"), F.lit(2).alias("o"), F.col(f"{cut}_after").alias("v")),
+    )
+    return F.array_min(F.filter(distances, lambda x: x["v"].isNotNull()))["v"]
 
 
 def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: int = 10000) -> DataFrame:
     """Classes against per-day cut values that are scores near the quantile positions.
 
-    Each cut is a score of the day whose 0-based position is close to
-    ``(n - 1) q``. Large days use ``percentile_approx`` (one aggregate per
-    day over mergeable sketches, rank error at most ``n / accuracy`` plus one
-    position); days of at most ``EXACT_CUT_MAX_SCORES`` scores, where one
-    position is a large share of the day, take the score at the nearest
-    position from a window, whose partitions are small by construction.
-    The per-day table joins back on ``day``; adaptive execution broadcasts
-    it when small and splits a hot day otherwise.
+    One aggregate takes both cut values from a mergeable quantile sketch. A
+    second one counts the scores below and at each of them and finds their
+    neighbours in the day; the nearest of the three to the position
+    ``(n - 1) q`` is the cut. No day is sorted or gathered in one task.
     """
-    lo_q, hi_q = quantiles
-    score = F.col(SCORE)
-    dated = df.where(F.col(DAY).isNotNull())
-    sketch = dated.groupBy(DAY).agg(
-        F.percentile_approx(SCORE, [float(lo_q), float(hi_q)], accuracy).alias("_cuts"),
-        F.count(SCORE).alias("_n"),
-    )
-    small_days = sketch.where((F.col("_n") > 0) & (F.col("_n") <= EXACT_CUT_MAX_SCORES)).select(DAY, "_n")
-    small = dated.where(score.isNotNull()).join(small_days, DAY, "left_semi")
-    o = Window.partitionBy(DAY).orderBy(score.asc())
-    nearest = small.withColumn("_pos", F.row_number().over(o) - 1).withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(DAY)))
-    exact = nearest.groupBy(DAY).agg(
-        F.max(F.when(F.col("_pos") == F.floor((F.col("_k") - 1) * F.lit(float(lo_q)) + 0.5), score)).alias("_lo_x"),
-        F.max(F.when(F.col("_pos") == F.floor((F.col("_k") - 1) * F.lit(float(hi_q)) + 0.5), score)).alias("_hi_x"),
-    )
-    cuts = sketch.join(exact, DAY, "left").select(
-        DAY,
-        "_n",
-        F.coalesce(F.col("_lo_x"), F.col("_cuts")[0]).alias("_lo"),
-        F.coalesce(F.col("_hi_x"), F.col("_cuts")[1]).alias("_hi"),
-    )
+    score, dated = F.col(SCORE), df.where(F.col(DAY).isNotNull())
+    sketch = dated.groupBy(DAY).agg(F.percentile_approx(SCORE, [float(q) for q in quantiles], accuracy).alias("_cuts"))
+    cuts = _per_day(sketch.select(DAY, F.col("_cuts")[0].alias("_lo"), F.col("_cuts")[1].alias("_hi")))
+    around = [F.count(score).alias("_n")]
+    for cut in ("_lo", "_hi"):
+        value = F.col(cut)
+        around += [
+            F.max(value).alias(cut),
+            F.count_if(score < value).alias(f"{cut}_below"),
+            F.count_if(score <= value).alias(f"{cut}_upto"),
+            F.max(F.when(score < value, score)).alias(f"{cut}_before"),
+            F.min(F.when(score > value, score)).alias(f"{cut}_after"),
+        ]
+    counted = dated.join(cuts, DAY).groupBy(DAY).agg(*around)
+    nearest = counted.select(DAY, "_n", *[_nearest_score(F.col("_n"), q, cut).alias(cut) for cut, q in zip(("_lo", "_hi"), quantiles)])
     cls = class_of(score, F.coalesce(F.col("_n"), F.lit(0)), F.col("_lo"), F.col("_hi"))
-    return df.join(cuts, DAY, "left").withColumn(CLASS, cls).drop("_lo", "_hi", "_n")
+    return df.join(_per_day(nearest), DAY, "left").withColumn(CLASS, cls).drop("_lo", "_hi", "_n")
 
 
-def daily_difficulty(df: DataFrame, weights=None, quantiles=DEFAULT_QUANTILES, split_days: bool = False) -> DataFrame:
+def daily_difficulty(df: DataFrame, weights=None, quantiles=DEFAULT_QUANTILES) -> DataFrame:
     """Percentile ranks, weighted score, daily rank and class for every row of a feature table.
 
-    With ``split_days`` the same results are computed without gathering a
-    day in one task (see ``split_percentile_ranks``), for inputs where one
-    day holds too many flights for a single task.
+    The table is read several times, so callers pass a written one.
     """
     weights = DEFAULT_WEIGHTS if weights is None else weights
-    if split_days:
-        scored = weighted_score(split_percentile_ranks(df, list(weights)), weights)
-        return split_rank_and_classes(scored, quantiles)
     scored = weighted_score(percentile_ranks(df, list(weights)), weights)
-    return daily_classes(daily_rank(scored), quantiles)
-
-
-# ---------------------------------------------------------------- days split across tasks
-
-# Largest day (in flight rows) scored with day windows; larger days are split.
-MAX_ROWS_PER_DAY_TASK = 2_000_000
-MAX_BROADCAST_DAYS = 1_000_000
-
-
-def _small(df: DataFrame, limit: int = MAX_BROADCAST_DAYS) -> DataFrame:
-    """Broadcast a per-day table after checking its size; join it by shuffle beyond ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def split_percentile_ranks(df: DataFrame, features) -> DataFrame:
-    """``percentile_ranks`` computed from distinct (day, value) counts.
-
-    Repeated values collapse map-side into one count per day and value, the
-    running counts below each value come from ``prefix_sums_within`` (which
-    spreads a large day over many tasks), and the ranks join back on
-    (day, value).
-    """
-    from turnscope.operators.ranking import prefix_sums_within
-
-    out = df
-    for f in features:
-        name = f"{f}_pr"
-        if f not in df.columns:
-            out = out.withColumn(name, F.lit(0.0))
-            continue
-        value = F.col(f).cast("double")
-        counts = (
-            df.where(F.col(DAY).isNotNull() & value.isNotNull())
-            .groupBy(DAY, value.alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c"))
-        )
-        below = prefix_sums_within(counts, DAY, [F.col("_v").asc()], F.col("_c"))
-        ranks = below.select(DAY, "_v", ((F.col("_before") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("_total")).alias(name))
-        distinct = counts.groupBy(DAY).agg(F.count(F.lit(1)).alias("_k"))
-        days = (
-            df.select(DAY).where(F.col(DAY).isNotNull()).distinct()
-            .join(distinct, DAY, "left")
-            .select(DAY, (F.coalesce(F.col("_k"), F.lit(0)) <= 1).alias("_flat"))
-        )
-        out = (
-            out.withColumn("_v", value)
-            .join(ranks, [DAY, "_v"], "left")
-            .join(_small(days), DAY, "left")
-            .withColumn(
-                name,
-                F.when(F.col(DAY).isNull(), F.lit(None).cast("double"))
-                .when(F.col("_flat"), F.lit(0.0))
-                .otherwise(F.col(name)),
-            )
-            .drop("_v", "_flat")
-        )
-    return out
-
-
-def split_rank_and_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES, tie_columns=FLIGHT_KEY) -> DataFrame:
-    """``daily_rank`` and ``daily_classes`` from positions in the day's score order.
-
-    Each scored row's position comes from ``prefix_sums_within`` over the
-    order (score descending, flight key ascending); the class cut values
-    are read off the rows at the two order statistics, one row per day.
-    """
-    from turnscope.operators.ranking import prefix_sums_within
-
-    lo_q, hi_q = quantiles
-    score = F.col(SCORE)
-    has = F.col(DAY).isNotNull() & score.isNotNull()
-    cols = df.columns
-    pos = prefix_sums_within(df.where(has), DAY, [score.desc(), *key_order(tie_columns)])
-    ranked = pos.withColumn(RANK, (F.col("_before") + 1).cast("int"))
-    asc = ranked.withColumn("_asc", F.col("_total") - 1 - F.col("_before"))
-    n = F.col("_total")
-    lo_prev, lo_next, lo_t = cut_positions(n, lo_q)
-    hi_prev, hi_next, hi_t = cut_positions(n, hi_q)
-    asc_pos = F.col("_asc")
-    cuts = asc.groupBy(DAY).agg(
-        F.max(n).cast("long").alias("_n"),
-        F.max(F.when(asc_pos == lo_prev, score)).alias("_lo_a"),
-        F.max(F.when(asc_pos == lo_next, score)).alias("_lo_b"),
-        F.max(lo_t).alias("_lo_t"),
-        F.max(F.when(asc_pos == hi_prev, score)).alias("_hi_a"),
-        F.max(F.when(asc_pos == hi_next, score)).alias("_hi_b"),
-        F.max(hi_t).alias("_hi_t"),
-    )
-    cuts = cuts.select(
-        DAY,
-        "_n",
-        lerp(F.col("_lo_a"), F.col("_lo_b"), F.col("_lo_t")).alias("_lo"),
-        lerp(F.col("_hi_a"), F.col("_hi_b"), F.col("_hi_t")).alias("_hi"),
-    )
-    unranked = df.where(~has).withColumn(RANK, F.lit(None).cast("int"))
-    rows = ranked.select(*cols, RANK).unionByName(unranked.select(*cols, RANK))
-    with_cuts = rows.join(_small(cuts), DAY, "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
-    classed = with_cuts.withColumn(CLASS, class_of(score, F.col("_n"), F.col("_lo"), F.col("_hi")))
-    return classed.drop("_n", "_lo", "_hi")
-
-
-def largest_day(flights_clean: DataFrame) -> int:
-    """Flight rows of the busiest day (one aggregate over the key date column)."""
-    row = flights_clean.groupBy("scheduled_departure_date_local").count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+    return rank_and_classes(scored, quantiles)
 
 
 def daily_top(scored: DataFrame, n: int = 15, tie_columns=FLIGHT_KEY) -> DataFrame:

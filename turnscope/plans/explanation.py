@@ -18,6 +18,7 @@ from turnscope.operators.summaries import (
     is_tight_turn,
     top_destinations,
 )
+from turnscope.operators.scoring import DEFAULT_WEIGHTS
 from turnscope.sources.sinks import write_csv, write_parquet
 
 STATION_SUMMARY = "station_summary"
@@ -46,12 +47,18 @@ def run_explanation(
     out_dir: str,
     top_n: int = 5,
     min_flights: int = 3,
+    weights: dict | None = None,
 ) -> DataFrame:
-    """Destination, daily, country and driver summaries plus the insight rows, all from this run."""
+    """Destination, daily, country and driver summaries plus the insight rows, all from this run.
+
+    ``weights`` are those that the scores were made with; drivers are
+    estimated for exactly their features.
+    """
+    features = list(DEFAULT_WEIGHTS if weights is None else weights)
     dests = _save(destination_summary(scored), spark, out_dir, STATION_SUMMARY)
     _save(destination_daily(scored), spark, out_dir, STATION_DAILY)
-    drivers = _save(overall_drivers(scored), spark, out_dir, DRIVERS)
-    per_dest = _save(destination_drivers(scored, top_destinations(scored, top_n), min_flights=min_flights),
+    drivers = _save(overall_drivers(scored, features), spark, out_dir, DRIVERS)
+    per_dest = _save(destination_drivers(scored, top_destinations(scored, top_n), features, min_flights=min_flights),
                      spark, out_dir, DEST_DRIVERS)
     countries = _save(country_summary(scored, airports), spark, out_dir, COUNTRIES) if airports is not None else None
     _save(top_destinations_chart(dests, 10), spark, out_dir, TOP10_DEST)

@@ -35,7 +35,7 @@ from turnscope.operators.scoring import (
 )
 from turnscope.plans.explanation import headline_summary, run_explanation
 from turnscope.plans.scoring import ScoringSettings, eda_summary, feature_table, run_scoring, scored_table
-from turnscope.plans.workspace import new_run_folder
+from turnscope.plans.workspace import new_run_folder, written
 from turnscope.sources import sinks
 from turnscope.sources.tables import FlightInputs, load_inputs
 
@@ -171,18 +171,20 @@ def threshold_predicates(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily scoring
 
+def _ranked(spark: SparkSession, folder: str) -> DataFrame:
+    return percentile_ranks(written(_features(spark, folder), "features"), list(DEFAULT_WEIGHTS))
+
+
 def feature_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = percentile_ranks(_features(spark, folder), list(DEFAULT_WEIGHTS))
-    return ranked.select(*FLIGHT_KEY, DAY, *[f"{f}_pr" for f in DEFAULT_WEIGHTS])
+    return _ranked(spark, folder).select(*FLIGHT_KEY, DAY, *[f"{f}_pr" for f in DEFAULT_WEIGHTS])
 
 
 def difficulty_scores(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = percentile_ranks(_features(spark, folder), list(DEFAULT_WEIGHTS))
-    return weighted_score(ranked, DEFAULT_WEIGHTS).select(*FLIGHT_KEY, DAY, SCORE)
+    return weighted_score(_ranked(spark, folder), DEFAULT_WEIGHTS).select(*FLIGHT_KEY, DAY, SCORE)
 
 
 def _weighted(spark: SparkSession, folder: str) -> DataFrame:
-    return weighted_score(percentile_ranks(_features(spark, folder), list(DEFAULT_WEIGHTS)), DEFAULT_WEIGHTS)
+    return written(weighted_score(_ranked(spark, folder), DEFAULT_WEIGHTS), "weighted")
 
 
 def ranks_within_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +229,7 @@ def delays_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_with_custom_weights(spark: SparkSession, folder: str) -> DataFrame:
-    scored = daily_difficulty(_features(spark, folder), CUSTOM_WEIGHTS)
+    scored = daily_difficulty(written(_features(spark, folder), "features"), CUSTOM_WEIGHTS)
     return scored.select(*score_columns(CUSTOM_WEIGHTS))
 
 

@@ -26,14 +26,11 @@ from pyspark.sql import functions as F
 from turnscope.operators.assembly import flight_features
 from turnscope.operators.charts import delay_histogram, load_delay_pairs, slack_histogram, transfer_score_pairs
 from turnscope.operators.regression import delay_regression, load_delay_slope
-from turnscope.operators.conform import clean_flights
 from turnscope.operators.scoring import (
     DEFAULT_QUANTILES,
     DEFAULT_WEIGHTS,
-    MAX_ROWS_PER_DAY_TASK,
     daily_difficulty,
     daily_top,
-    largest_day,
     score_columns,
 )
 from turnscope.operators.summaries import (
@@ -42,6 +39,7 @@ from turnscope.operators.summaries import (
     ratio_profile_record,
     tight_turn_columns,
 )
+from turnscope.plans.workspace import written
 from turnscope.sources.sinks import write_csv, write_json_record, write_parquet
 from turnscope.sources.tables import FlightInputs
 
@@ -56,6 +54,20 @@ LOAD_DELAY = "scatter_load_vs_delay"
 TRANSFER_SCORE = "scatter_transfer_vs_difficulty"
 
 
+# Metrics of the exploratory summary; those whose inputs are absent are null.
+EDA_METRICS = {
+    "avg_departure_delay_minutes": "double",
+    "pct_departures_late": "double",
+    "n_flights_tight_turn": "bigint",
+    "pct_flights_tight_turn": "double",
+    "avg_transfer_bag_ratio": "double",
+    "avg_load_factor": "double",
+    "load_vs_delay_slope": "double",
+    "delay_coeff_special_needs": "double",
+    "delay_coeff_load_factor": "double",
+}
+
+
 @dataclass
 class ScoringSettings:
     weights: dict | None = None
@@ -63,8 +75,6 @@ class ScoringSettings:
     late_threshold: float = 0.0
     tight_turn_margin: float = 10.0
     top_n: int = 15
-    # None decides from the busiest day's flight count; True or False forces a way.
-    split_days: bool | None = None
 
     @property
     def weight_map(self):
@@ -80,10 +90,9 @@ def scored_table(
     settings: ScoringSettings | None = None,
     fallback: DataFrame | None = None,
 ) -> DataFrame:
-    """The full scored table (features plus ranks, score and class), lazily."""
+    """The full scored table (features plus ranks, score and class), from a written feature table."""
     s = settings or ScoringSettings()
-    split = s.split_days if s.split_days is not None else largest_day(clean_flights(inputs.flights)) > MAX_ROWS_PER_DAY_TASK
-    return daily_difficulty(feature_table(inputs, fallback), s.weight_map, s.quantiles, split_days=split)
+    return daily_difficulty(written(feature_table(inputs, fallback), FEATURES_TABLE), s.weight_map, s.quantiles)
 
 
 def eda_summary(scored: DataFrame, settings: ScoringSettings | None = None) -> DataFrame:
@@ -97,12 +106,17 @@ def eda_summary(scored: DataFrame, settings: ScoringSettings | None = None) -> D
         metrics += tight_turn_columns(s.tight_turn_margin)
     if {"transfer_bags", "total_bags"} <= cols:
         metrics.append(mean_transfer_ratio_column())
-    metrics.append(F.avg("pax_load_factor").alias("avg_load_factor"))
-    base = scored.agg(*metrics)
-    slope = load_delay_slope(scored).select("load_vs_delay_slope")
-    reg = delay_regression(scored).select("delay_coeff_special_needs", "delay_coeff_load_factor")
-    profile = ratio_profile_record(scored)
-    return base.crossJoin(slope).crossJoin(reg).crossJoin(profile)
+    if "pax_load_factor" in cols:
+        metrics.append(F.avg("pax_load_factor").alias("avg_load_factor"))
+    record = scored.agg(*metrics, F.count(F.lit(1)).alias("_rows"))
+    if {"pax_load_factor", "departure_delay_minutes"} <= cols:
+        record = record.crossJoin(load_delay_slope(scored).select("load_vs_delay_slope"))
+        if "special_needs_ratio" in cols:
+            record = record.crossJoin(delay_regression(scored).select("delay_coeff_special_needs", "delay_coeff_load_factor"))
+    record = record.crossJoin(ratio_profile_record(scored))
+    absent = {name: F.lit(None).cast(kind) for name, kind in EDA_METRICS.items() if name not in record.columns}
+    profiles = [c for c in record.columns if c not in EDA_METRICS and c != "_rows"]
+    return record.withColumns(absent).select(*EDA_METRICS, *profiles)
 
 
 def run_scoring(
@@ -114,15 +128,11 @@ def run_scoring(
     """Run the scoring job into ``out_dir`` and return the persisted scored table's score columns."""
     s = settings or ScoringSettings()
     features = feature_table(inputs)
-    # Build the scoring plan up front so that a missing column fails before the first write.
-    daily_difficulty(features, s.weight_map, s.quantiles)
-
     features_path = os.path.join(out_dir, FEATURES_TABLE)
     write_parquet(features, features_path)
     written_features = spark.read.parquet(features_path)
 
-    split = s.split_days if s.split_days is not None else largest_day(written_features) > MAX_ROWS_PER_DAY_TASK
-    scored = daily_difficulty(written_features, s.weight_map, s.quantiles, split_days=split)
+    scored = daily_difficulty(written_features, s.weight_map, s.quantiles)
     scored_path = os.path.join(out_dir, SCORED_TABLE)
     write_parquet(scored, scored_path)
     persisted = spark.read.parquet(scored_path)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name``."""
     return os.path.join(shared_folder(spark), "turnscope-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a fresh shared folder and read it back, so that later steps start from files."""
+    path = new_run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

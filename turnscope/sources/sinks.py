@@ -23,7 +23,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV, no index column; text with commas, quotes or newlines is quoted with ``"``.
 
     Nulls are written as empty fields and empty strings as ``""`` so the two
-    stay apart on read-back. Doubles are written with their full shortest
+    stay apart on read-back. White space around text is kept. Doubles are written with their full shortest
     round-trip representation.
     """
     (
@@ -33,6 +33,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +28,12 @@ from turnscope.keys import KEY_COL
 from turnscope.operators.assembly import add_features, assemble
 from turnscope.operators.conform import clean_flights
 from turnscope.operators.scoring import DAY, daily_difficulty, score_columns
+from turnscope.plans.workspace import written
 from turnscope.streaming import rollups as R
 
 _LOCKS: dict[str, threading.Lock] = {}
 CHOICES = "_fallback_choices"
+FIRST_SCORING = "_first_scoring_done"
 
 
 def _lock(folder: str) -> threading.Lock:
@@ -84,7 +85,7 @@ class DailyScoreStream:
                 F.broadcast(d), flights["scheduled_departure_date_local"].eqNullSafe(d["_d"]), "left_semi"
             )
         pnr, bags, ssr = self._rollups(days)
-        scored = daily_difficulty(add_features(assemble(flights, pnr, bags, ssr)))
+        scored = daily_difficulty(written(add_features(assemble(flights, pnr, bags, ssr)), "rescored-features"))
         (
             scored.select(*score_columns())
             .write.mode("overwrite")
@@ -93,18 +94,21 @@ class DailyScoreStream:
             .parquet(self.scored)
         )
 
-    def _choices_changed(self) -> bool:
+    def _rescore_after_bookings(self, batch: DataFrame) -> None:
+        """Rescore the batch's days, or all days if it changes a fallback choice.
+
+        The new choices are saved last: a batch that stops on the way is
+        replayed, finds the old ones and rescores all days again.
+        """
         path = os.path.join(self.folder, CHOICES)
         now = R.booking_choices_from_log(self.spark, self.folder, self.schemas["booking"])
-        try:
-            before = self.spark.read.parquet(path).first()
-        except AnalysisException:
-            before = None
         current = now.first()
+        before = self.spark.read.parquet(path).first() if path_exists(self.spark, os.path.join(path, "_SUCCESS")) else None
         if before == current:
-            return False
-        now.write.mode("overwrite").parquet(path)
-        return before is not None
+            self.rescore(self._days_of_keys(batch))
+        else:
+            self.rescore(None)
+            self.spark.createDataFrame([current], now.schema).coalesce(1).write.mode("overwrite").parquet(path)
 
     def _days_of_keys(self, batch: DataFrame) -> DataFrame:
         return batch.select(F.col(f"{KEY_COL}.scheduled_departure_date_local").alias(DAY))
@@ -124,8 +128,8 @@ class DailyScoreStream:
     def _after(self, feed: str):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with _lock(self.folder):
-                if feed == "booking" and self._choices_changed():
-                    self.rescore(None)
+                if feed == "booking":
+                    self._rescore_after_bookings(batch)
                 elif feed == "remark":
                     self.rescore(self._days_of_remarks(batch))
                 else:
@@ -138,8 +142,11 @@ class DailyScoreStream:
     def start(self, available_now: bool = True) -> list[StreamingQuery]:
         """Score every day once, then start one query per feed."""
         with _lock(self.folder):
-            if not path_exists(self.spark, self.scored):
+            # The marker tells a finished first scoring from one that was stopped.
+            marker = os.path.join(self.folder, FIRST_SCORING)
+            if not path_exists(self.spark, os.path.join(marker, "_SUCCESS")):
                 self.rescore(None)
+                self.spark.range(1).write.mode("overwrite").parquet(marker)
         f = self.folder
         logs = {
             "booking": ("booking_log", "booking_checkpoint"),
