@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.plans.workspace import new_run_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -18,17 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the cluster's shared folder and read it back.
-
-    Later steps then start from files that every executor can read, whatever
-    happens to the executors that made them.
-    """
-    path = new_run_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; other capitals, such as É, stay."""
     plain = F.octet_length(text) == F.length(text)

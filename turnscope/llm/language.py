@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm.common import chunks, held_out, read_table, row_key, text_bytes, written
+from turnscope.llm.common import chunks, held_out, read_table, row_key, text_bytes
 from turnscope.llm.vocabulary import most_frequent, word_counts
+from turnscope.plans.workspace import written
 
 #: Word classes; one more holds the end of a text alone.
 CLASSES = 15

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnscope.llm.common import chunks, key_filter, text_bytes, written
+from turnscope.llm.common import chunks, key_filter, text_bytes
 from turnscope.llm.windows import SpanHashes, window_blocks
+from turnscope.plans.workspace import written
 
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
 _CHUNK = 1_000_000
