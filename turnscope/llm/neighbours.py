@@ -22,8 +22,8 @@ from turnscope.llm.common import read_table
 
 #: Vectors that the partitions are learned from, at the utmost.
 SAMPLE = 8_000
-#: Vectors to a partition, as planned, and partitions at the utmost.
-PARTITION_ROWS, MOST_PARTITIONS = 1_500, 256
+#: Partitions, whatever the number of vectors: a sample of fixed size can tell only so many apart. Large ones are searched in blocks.
+PARTITIONS = 32
 #: Share of the sample's true neighbours that the visited partitions must hold; it sets how many are visited.
 SAMPLE_RECALL = 0.98
 NEIGHBOURS = 20
@@ -168,8 +168,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = NEIGHBO
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     clean = clean.filter(F.size("vector") == lengths["length"]).distinct()
     sample = clean.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    parts = min(MOST_PARTITIONS, lengths["count"] // PARTITION_ROWS)
-    model = learn_partitions(_matrix(sample.column("vector").combine_chunks(), lengths["length"]), parts, count)
+    model = learn_partitions(_matrix(sample.column("vector").combine_chunks(), lengths["length"]), PARTITIONS, count)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
