@@ -31,8 +31,8 @@ def test_repeated_bytes_match_a_count_of_all_strings(spark):
     assert sum(row[2] for row in expected) > 3000
 
 
-def test_repeated_words_match_a_search_in_earlier_documents(spark):
-    texts = odd_texts()
+def without_earlier_words(texts):
+    """Id, words, removed words and the text left, by a search for each window in all smaller ids."""
     split = [(i, (text or "").encode().split()) for i, text in texts]
     order = {i: float("inf") if i is None else i for i, _ in split}
     first = {}
@@ -40,15 +40,31 @@ def test_repeated_words_match_a_search_in_earlier_documents(spark):
         for p in range(len(words) - 49):
             window = tuple(words[p : p + 50])
             first[window] = min(first.get(window, float("inf")), order[i])
-    expected = []
+    result = []
     for i, words in split:
         gone = covered([p for p in range(len(words) - 49) if first[tuple(words[p : p + 50])] < order[i]], 50, len(words))
-        expected.append((i, len(words), len(gone), b" ".join(w for p, w in enumerate(words) if p not in gone).decode()))
+        result.append((i, len(words), len(gone), b" ".join(w for p, w in enumerate(words) if p not in gone).decode()))
+    return result
+
+
+def test_repeated_words_match_a_search_in_earlier_documents(spark):
+    texts = odd_texts()
+    expected = without_earlier_words(texts)
     rows = remove_repeated_words(documents(spark, texts)).collect()
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in rows) == Counter(expected)
     assert sum(row[2] for row in expected) > 500
 
 
+def test_a_document_that_repeats_itself_loses_every_copy_of_an_earlier_passage(spark):
+    words = [f"w{n * n % 9973}" for n in range(400)]
+    base, passage = words[:200], words[40:120]
+    texts = [(3, " ".join(words[200:220] + passage)), (5, " ".join(base + words[220:250] + base)), (5, " ".join(words[250:260] + base)), (9, " ".join(base))]
+    expected = without_earlier_words(texts)
+    assert [row[2] for row in expected] == [0, 160, 80, 200]
+    rows = remove_repeated_words(documents(spark, texts)).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, r.text) for r in rows) == Counter(expected)
+
+
 def simhash_by_bits(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []

@@ -7,7 +7,8 @@ the text than the one before and keeps only the groups that can still repeat:
 2. the whole content of blocks whose anchor repeats. If it repeats too, so do
    all the block's windows, and one row has settled dozens of them;
 3. window by window, the blocks that share an anchor and differ elsewhere,
-   one block for each distinct content.
+   one block for each distinct content (or, where only earlier documents count,
+   every block of that content in its first document).
 
 Counts are combined in each task before a shuffle, so text that fills a third
 of the corpus costs a row a task. Tokens are compared by 64-bit hashes.
@@ -95,8 +96,15 @@ def repeated_stretches(docs: DataFrame, what: Repeats) -> DataFrame:
     repeated = key_filter(F.col("anchor"), anchors.filter(repeats("least", "most", "copies")))
     kept = written(blocks.filter(repeated(F.col("anchor"))), "repeated-blocks")
 
+    # The first and the last place of a content in the document with the smallest id; they differ if it repeats in there.
     source = F.min(F.struct("owner", "key", "first", "count"))
-    contents = written(kept.groupBy("anchor", "content").agg(source.alias("source"), F.count("*").alias("copies")), "block-contents")
+    last = F.min(F.struct("owner", F.bitwise_not("key").alias("key"), F.bitwise_not("first").alias("first")))
+    places = [source.alias("source"), F.count("*").alias("copies")]
+    contents = kept.groupBy("anchor", "content").agg(*places, *([last.alias("last")] if what.earlier else []))
+    if what.earlier:
+        again = (F.col("source.key") != F.bitwise_not("last.key")) | (F.col("source.first") != F.bitwise_not("last.first"))
+        contents = contents.withColumn("again", again).drop("last")
+    contents = written(contents, "block-contents")
     settled = kept.join(contents.select("anchor", "content", "copies", F.col("source.owner").alias("least")), ["anchor", "content"])
     settled = settled.filter(F.col("owner") > F.col("least") if what.earlier else F.col("copies") > 1).select("key", "first", "count")
 
@@ -104,7 +112,13 @@ def repeated_stretches(docs: DataFrame, what: Repeats) -> DataFrame:
         F.min("source.owner").alias("least"), F.max("source.owner").alias("most"), F.count("*").alias("contents"), F.min("copies").alias("fewest")
     )
     differing = sources.filter("least < most" if what.earlier else "contents > 1 and fewest = 1").select("anchor")
-    asked = contents.join(differing, "anchor").groupBy("source.key").agg(F.collect_list(F.struct("source.first", "source.count", "copies", "source.owner")).alias("asked"))
+    openers = contents.select("anchor", "source.*", "copies")
+    if what.earlier:
+        # No smaller id settles a content's places in its first document, so each of them is asked about.
+        repeating = contents.filter("again").select("anchor", "content", F.col("source.owner").alias("owner"), "copies")
+        inside = kept.join(repeating, ["anchor", "content", "owner"]).select("anchor", "owner", "key", "first", "count", "copies").distinct()
+        openers = contents.filter("not again").select("anchor", "source.*", "copies").union(inside)
+    asked = openers.join(differing, "anchor").groupBy("key").agg(F.collect_list(F.struct("first", "count", "copies", "owner")).alias("asked"))
     asked = written(asked, "asked-windows")
     wanted = key_filter(F.col("key"), asked)
     distinct = texts.filter(wanted(F.col("key"))).select("key", "text").join(asked, "key").dropDuplicates(["key"])
