@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.llm.common import read_table, row_key, text_bytes
+from turnscope.llm.common import read_table, row_key, small_batches, text_bytes
 from turnscope.llm.repeats import Repeats, covered, with_runs
 from turnscope.llm.windows import mixed
 
@@ -33,7 +33,7 @@ REPEATED_BYTES = Repeats(_byte_values, THRESHOLD, DIGIT, earlier=False)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text, runs in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
             if runs:

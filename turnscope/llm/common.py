@@ -54,6 +54,13 @@ def chunks(texts: list[bytes], most: int) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts[first:]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows`` at the utmost, so that a worker holds few texts at once as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def per_batch(make: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` that turns each batch into one batch."""
 

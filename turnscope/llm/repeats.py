@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnscope.llm.common import chunks, key_filter, text_bytes
+from turnscope.llm.common import chunks, key_filter, small_batches, text_bytes
 from turnscope.llm.windows import SpanHashes, window_blocks
 from turnscope.plans.workspace import written
 
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
-_CHUNK = 1_000_000
+_CHUNK = 250_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Repeats:
 
 def _blocks(what: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, owners = (batch.column(i).to_numpy() for i in (0, 1))
             for start, texts in chunks(text_bytes(batch.column(2)), _CHUNK):
                 values, lengths = what.values(texts)
@@ -67,7 +67,7 @@ def _single_windows(what: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["window", "key", "at", "copies", "owner"]
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, texts = batch.column(0).to_numpy(), text_bytes(batch.column(1))
             for row, (key, text) in enumerate(zip(keys, texts)):
                 asked = batch.column(2)[row].values

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from turnscope.llm.common import read_table, row_key, text_bytes
+from turnscope.llm.common import read_table, row_key, small_batches, text_bytes
 from turnscope.llm.repeats import Repeats, covered, with_runs
 
 WINDOW = 50
@@ -36,7 +36,7 @@ _LAST = (1 << 63) - 1
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         totals, removed, kept = [], [], []
         for text, runs in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
             words = text.split()
