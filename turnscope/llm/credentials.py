@@ -5,7 +5,8 @@ hexadecimal strings. Other values that follow a credential word (``passphrase
 is ...``, ``pwd: ...``) are judged by how many guesses an informed attacker
 needs: the cheapest way to build the value from words, dates, repeats,
 keyboard walks and brute-force characters. Hard values are secrets;
-``the password is incorrect`` is not.
+``the password is incorrect`` is not. A value that a fixed pattern covers only
+in part, because it holds other characters, is judged whole as well.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int,
     for m in CREDENTIAL.finditer(text):
         start, end = m.span(1)
         end = start + len(m[1].rstrip(".,;:!?)"))
-        if end - start >= 6 and not any(a < end and start < b for a, b in known):
+        if end - start >= 6 and not any(a <= start and end <= b for a, b in known):
             cost = guess_cost(text[start:end], ranks)
             if cost >= HARD_TO_GUESS:
                 spans.append(("guess", start, end, cost))
