@@ -24,8 +24,11 @@ from turnscope.llm.vocabulary import most_frequent, word_counts
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
+_WORDS = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|(?:access|private|client)[ _-](?:key|secret)|credentials?|login)(?![a-z0-9])"
+#: A credential word, alone or in a longer name such as ``DB_PASSWORD`` or ``secret_key``, and the value after it.
+#: The rest of a name holds no further credential word, so a long name is read once.
 CREDENTIAL = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|(?:access|private|client)[ _-](?:key|secret)|credentials?|login)\b["']?\s{0,3}(?:is|are|was|:=|=>|[:=])\s{0,3}["'`]?([^\s"'`<>]{6,200})""",
+    rf"""(?<![a-z0-9]){_WORDS}(?:[_.-]++(?!{_WORDS})[a-z0-9]++)*+["']?\s*+(?:is|are|was|:=|=>|[:=])\s*+["'`]?([^\s"'`<>]{{6,}})""",
     re.IGNORECASE | re.ASCII,
 )
 #: Kinds of spans, in the order in which spans with one start are listed.
@@ -51,11 +54,14 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
 
     ``best[i]`` is the least cost of the first ``i`` characters. Each part
     adds the logarithm of its own guesses and a little for the choice of a cut.
+    Parts have a bounded length or are runs of a repeated unit, so the time
+    grows with the length of the value.
     """
     size, lowered = len(value), value.lower()
     plain = lowered.translate(_UNLEET)
     best = [0.0] + [float("inf")] * size
     dates = {}
+    runs: dict[tuple[int, int], float] = {}
     for start in range(size):
         if match := _DATE.match(value, start):
             dates[start] = (match.end(), log10(365 * 120) if match.end() - start > 4 else 2.1)
@@ -82,7 +88,11 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
             end = start + unit
             while value[end : end + unit] == value[start : start + unit] and end + unit <= size:
                 end += unit
-                reach(end, sum(map(_character_cost, value[start : start + unit])) + log10((end - start) / unit))
+                cost = sum(map(_character_cost, value[start : start + unit])) + log10((end - start) / unit)
+                if runs.get((unit, end), float("inf")) <= base + cost:
+                    break  # An earlier start of this run is cheaper here, and so at every later end.
+                runs[unit, end] = base + cost
+                reach(end, cost)
     return best[size]
 
 
@@ -90,7 +100,7 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int,
     """All spans of ``text``: kind, start, end (in code points) and guess cost, ordered by start and kind."""
     spans: list[tuple[str, int, int, float | None]] = []
     if ":" in text or "=" in text:
-        spans += [("assign", m.start(), m.end(), guess_cost(m[2][:200], ranks)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+        spans += [("assign", m.start(), m.end(), guess_cost(m[2], ranks)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     spans += [("access", m.start(), m.end(), None) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", m.start(), m.end(), None) for m in HEX_STRING.finditer(text)]
     known = [(start, end) for _, start, end, _ in spans]
