@@ -1,7 +1,8 @@
 """Pack tokenised documents into training sequences next to lexically related ones.
 
-Documents are sorted by a lexical signature and cut into shards of a bounded
-number of pieces. Each shard gets an inverted index scored by BM25, with the
+Documents are sorted by min-hashes of all their tokens, in which rare tokens
+weigh more, and cut into shards of a bounded number of pieces. The more two
+texts have in common, wherever it stands, the likelier they share a shard. Each shard gets an inverted index scored by BM25, with the
 document frequencies of the whole corpus. A sequence starts from the largest
 unused piece, asks the index for its nearest unused neighbours and takes them
 in that order until its window is full; the last one is cut to fit.
@@ -31,6 +32,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 VOCABULARY = 1 << 16
 #: Pieces in one inverted index.
 SHARD_PIECES = 512
+#: Min-hashes in a document's signature, 16 bits each.
+_MIN_HASHES = 3
 #: Words whose tokens a Python worker remembers.
 _REMEMBERED = 400_000
 _K1, _B = 1.2, 0.75
@@ -88,13 +91,16 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(counts[seen], documents))], ["token", "n"])
 
 
-def inverse_frequencies(tokens: DataFrame) -> np.ndarray:
-    """BM25 weight of each token id over all documents; at most ``VOCABULARY`` counts reach the driver."""
+def inverse_frequencies(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """BM25 weight of each token id over all documents, and whether several documents hold it.
+
+    At most ``VOCABULARY`` counts reach the driver.
+    """
     rows = tokens.select("ids").mapInArrow(_document_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
     counts = {row["token"]: row["n"] for row in rows}
     total, spread = counts.pop(-1, 0), np.zeros(VOCABULARY)
     spread[list(counts)] = list(counts.values())
-    return np.log1p((total - spread + 0.5) / (spread + 0.5)).astype(np.float32)
+    return np.log1p((total - spread + 0.5) / (spread + 0.5)).astype(np.float32), spread > 1
 
 
 class _Shard:
@@ -182,7 +188,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFr
     each on its own.
     """
     tokens = written(docs.select("doc_id", row_key().alias("key"), token_ids(F.col("text"), tokenizer).alias("ids")), "token-ids")
-    weights = docs.sparkSession.sparkContext.broadcast(inverse_frequencies(tokens))
+    frequencies, common = inverse_frequencies(tokens)
+    weights = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
@@ -225,13 +232,31 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFr
         if rows:
             yield full()
 
-    spread = tokens.select("doc_id", "ids", _signature(F.col("ids")).alias("near"), "key")
+    spread = tokens.select("doc_id", "ids", _signature(F.col("ids"), token_orders(frequencies, common)).alias("near"), "key")
     return spread.repartitionByRange("near", "key").sortWithinPartitions("near", "key", "doc_id").select("doc_id", "ids").mapInArrow(packed, _PIECES)
 
 
-def _signature(ids: Column) -> Column:
-    """A number that related texts tend to share: their eight-token opening, which copies have in common."""
-    return F.xxhash64(F.substring(ids, 1, 16))
+def token_orders(weights: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Random orders of all token ids (one row each), as places; a token comes early with a chance that grows with its weight.
+
+    Tokens that no two documents share come last.
+    """
+    draws = np.random.default_rng(7).exponential(size=(_MIN_HASHES, VOCABULARY)) / np.maximum(weights, 1e-6)
+    return np.argsort(np.argsort(np.where(common, draws, np.inf), axis=1, kind="stable"), axis=1).astype(np.uint16)
+
+
+def _signature(ids: Column, orders: np.ndarray) -> Column:
+    """A number that texts tend to share the more of their tokens agree: each order's first token in the text."""
+
+    @F.arrow_udf("long")
+    def signature(values: pa.Array) -> pa.Array:
+        found = np.zeros(len(values), np.int64)
+        for i, value in enumerate(values.to_pylist()):
+            for order in orders:
+                found[i] = found[i] << 16 | int(order[np.frombuffer(value, "<u2")].min())
+        return pa.array(found)
+
+    return signature(ids)
 
 
 def _checksum(ids: Column) -> Column:
