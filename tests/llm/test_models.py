@@ -1,5 +1,6 @@
 """Trained models: exact parts by direct computation, learned parts by accuracy on held-out texts."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -60,3 +61,13 @@ def test_language_model_learns_from_the_words_before(spark):
     scores = language_scores(documents(spark, texts), F.col("doc_id") < 300).filter("doc_id >= 300")
     sums = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
     assert sums.model > 0.85 * sums.base
+
+
+def test_language_model_tells_words_of_one_spelling_apart(spark):
+    # Made-up words of the same letters, far more than classes, each always followed by the same one.
+    words = ["".join(letters) for letters in itertools.product("ab", repeat=8)]
+    random.Random(8).shuffle(words)
+    texts = [(i, " ".join(words[(i * 37 + j) % 256] for j in range(200))) for i in range(1600)]
+    scores = language_scores(documents(spark, texts), F.col("doc_id") < 1500).filter("doc_id >= 1500")
+    sums = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
+    assert sums.model > 0.3 * sums.base

@@ -1,11 +1,14 @@
 """Language-model scores from a hashed maximum-entropy model with class-factored softmax.
 
 The probability of a word is the probability of its class after the words
-before it, times the word's share of its class. Classes group words by
-spelling, which parts languages and kinds of words. The class is predicted by
-a softmax over hashed features: the last word, the word before it (skipping
-one), and the last two and three classes. A word's share of its class is a maximum-entropy model with the class as its only
-feature, which the word counts of the corpus solve exactly.
+before it, times the probability of the word among those of its class, after
+the same words. Classes group words by spelling, which parts languages and
+kinds of words. The class is predicted by a softmax over hashed features: the
+last word, the word before it (skipping one), and the last two and three
+classes. The word is predicted by a softmax in the form of a binary tree over
+the class's words: each turn on the way to a word has weights for the last
+word, the word before it, both together and the last two classes. Without
+weights, the tree gives each word its share of the class's counts.
 
 Every task runs gradient steps over its own documents; the weights are then
 averaged feature by feature, weighted by how often a task saw the feature.
@@ -18,6 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
@@ -36,8 +40,10 @@ END = CLASSES
 FREQUENT_WORDS = 200_000
 #: Frequent words that the classes are learned from, and buckets of letter pairs.
 _CLASS_WORDS, _PAIRS = 20_000, 512
-#: Hashed features of each template, and tokens to one gradient step.
-BUCKETS, STEP_TOKENS = 1 << 12, 50_000
+#: Tokens to one gradient step of the class predictor and of the trees.
+STEP_TOKENS, TREE_TOKENS = 50_000, 10_000
+#: Features that are sent together.
+_BLOCK = 1 << 16
 _TEMPLATES = 4
 #: Stands for the end of a text; no word holds a blank.
 _END_MARK = b" "
@@ -47,9 +53,9 @@ FOLDS = 7
 
 def _pairs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed letter pairs of all words, edges included, and where each word's begin."""
-    codes = np.frombuffer(b" ".join(words) + b"  ", np.uint8).astype(np.int64)
+    codes = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
     starts = np.concatenate(([0], np.cumsum([len(word) + 1 for word in words])[:-1])).astype(np.int64)
-    return ((codes[:-1] * 31 + codes[1:] * 7) % _PAIRS)[:-1], starts
+    return (codes[:-1] * 31 + codes[1:] * 7) % _PAIRS, starts
 
 
 @dataclass
@@ -124,8 +130,60 @@ class Vocabulary:
         return number, kind, np.array(first), [rare[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-def _features(number: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """Features of each token (one row for each template), from the tokens before it in the same text."""
+@dataclass
+class WordTrees:
+    """A Huffman tree over the words of each class: the turns from each word up to the root of its class.
+
+    Words that are not frequent share one leaf in each class. ``prior`` is the
+    logarithm of the odds of each turn by word counts alone.
+    """
+
+    first: np.ndarray
+    sizes: np.ndarray
+    nodes: np.ndarray
+    right: np.ndarray
+    prior: np.ndarray
+
+    @classmethod
+    def build(cls, counts: np.ndarray, kinds: np.ndarray, others: np.ndarray) -> WordTrees:
+        """Trees for frequent words with their counts and classes, and each class's count of all ``others``."""
+        weights, group = np.concatenate((counts, others)), np.concatenate((kinds, np.arange(CLASSES)))
+        leaves = len(weights)
+        parent, right, prior = np.full(2 * leaves, -1), np.zeros(2 * leaves, bool), np.zeros(2 * leaves, np.float32)
+        node = leaves
+        for kind in range(CLASSES):
+            own = np.flatnonzero(group == kind)
+            heap = list(zip(weights[own].tolist(), own.tolist()))
+            heapify(heap)
+            while len(heap) > 1:
+                (less, a), (more, b) = heappop(heap), heappop(heap)
+                parent[a] = parent[b] = node
+                right[b], prior[node] = True, np.log(more / less)
+                heappush(heap, (less + more, node))
+                node += 1
+        steps, at, leaf = [], np.arange(leaves), np.arange(leaves)
+        while len(at):
+            up = parent[at] >= 0
+            at, leaf = at[up], leaf[up]
+            steps.append((leaf, parent[at], right[at]))
+            at = parent[at]
+        leaf, nodes, turns = map(np.concatenate, zip(*steps))
+        order = np.argsort(leaf, kind="stable")
+        sizes = np.bincount(leaf, minlength=leaves + 1)  # the last leaf is the end of a text, alone in its class
+        return cls(np.cumsum(sizes) - sizes, sizes, nodes[order].astype(np.uint32), turns[order], prior)
+
+    def turns(self, number: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turns of all tokens: the number of each token's turns, and their places in ``nodes``."""
+        leaf = np.where(number >= 0, number, len(self.sizes) - 1 - CLASSES + kind)
+        sizes = self.sizes[leaf]
+        return sizes, np.repeat(self.first[leaf] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _contexts(number: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """What stands before each token in the same text, one row for each template, as mixed 32-bit numbers.
+
+    The first four rows are for classes, the last four for words.
+    """
     begins = np.concatenate(([True], kind[:-1] == END))
 
     def back(values: np.ndarray, ended: int) -> np.ndarray:
@@ -137,8 +195,36 @@ def _features(number: np.ndarray, kind: np.ndarray) -> np.ndarray:
     word1, class1 = back(np.where(number == -1, kind + FREQUENT_WORDS, number), -2), back(kind, END)
     word2, class2 = back(word1, -2), back(class1, END)
     recent = class1 * 32 + class2
-    columns = (word1, word2 + 7_000_003, recent, recent * 32 + back(class2, END) + 9_000_017)
-    return np.stack([(column.astype(np.uint32) * np.uint32(2654435761) >> np.uint32(20)).astype(np.intp) for column in columns])
+    columns = (recent * 32 + back(class2, END) + 9_000_017, word1, word2 + 7_000_003, recent + 5_000_011)
+    mixed = [column.astype(np.uint32) * np.uint32(2654435761) for column in columns]
+    return np.stack([*mixed, (mixed[1] ^ mixed[1] >> np.uint32(15)) * np.uint32(2246822519) + mixed[2]])
+
+
+def _class_features(contexts: np.ndarray, buckets: int) -> np.ndarray:
+    return (contexts[:_TEMPLATES] >> np.uint32(33 - buckets.bit_length())).astype(np.intp)
+
+
+def _turn_features(contexts: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """Features of each turn: its node together with each context of its token."""
+    salt, shift = nodes * np.uint32(3266489917), np.uint32(33 - buckets.bit_length())
+    features = []
+    for context in contexts[-_TEMPLATES:]:
+        mixed = np.repeat(context ^ context >> np.uint32(16), sizes) ^ salt
+        features.append(((mixed ^ mixed >> np.uint32(15)) * np.uint32(2246822519) >> shift).astype(np.intp))
+    return features
+
+
+def _odds(trees: WordTrees, weights: np.ndarray, places: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+    """Logarithm of the odds of each turn to the right."""
+    return trees.prior[trees.nodes[places]] + sum(weights[feature] for feature in features)
+
+
+def _word_logs(trees: WordTrees, weights: np.ndarray, contexts: np.ndarray, number: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's word (or of all words that are not frequent) within its class."""
+    sizes, places = trees.turns(number, kind)
+    odds = _odds(trees, weights, places, _turn_features(contexts, sizes, trees.nodes[places], len(weights)))
+    logs = -np.logaddexp(0, np.where(trees.right[places], -odds, odds)) / np.log(10)
+    return np.bincount(np.repeat(np.arange(len(number)), sizes), logs, len(number))
 
 
 def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -153,23 +239,38 @@ def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 class Trainer:
-    """Gradient steps with a rate for each feature (Adagrad)."""
+    """Gradient steps with a rate for each feature (Adagrad); the numbers of features follow the vocabulary."""
 
-    def __init__(self) -> None:
-        self.weights = np.zeros((_TEMPLATES, CLASSES + 1, BUCKETS), np.float32)
-        self.squares = np.full((_TEMPLATES, BUCKETS), 1e-3, np.float32)
-        self.seen = np.zeros((_TEMPLATES, BUCKETS), np.int64)
+    def __init__(self, words: int) -> None:
+        self.buckets = 1 << max(12, words.bit_length())
+        self.weights = np.zeros((_TEMPLATES, CLASSES + 1, self.buckets), np.float32)
+        self.squares = np.full((_TEMPLATES, self.buckets), 1e-3, np.float32)
+        self.seen = np.zeros((_TEMPLATES, self.buckets), np.float32)
+        self.turn_weights = np.zeros(self.buckets * 8, np.float32)
+        self.turn_seen = np.zeros(self.buckets * 8, np.float32)
 
     def step(self, features: np.ndarray, kind: np.ndarray) -> None:
         error = _softmax(self.weights, features)
         error[kind, np.arange(len(kind))] -= 1
         error = error.astype(np.float64)
         for template, column in enumerate(features):
-            sizes = np.bincount(column, minlength=BUCKETS)
-            slope = np.stack([np.bincount(column, row, BUCKETS) for row in error]) / np.maximum(sizes, 1)
-            self.squares[template] += (slope**2).mean(axis=0)
-            self.weights[template] -= 0.3 * slope / np.sqrt(self.squares[template]) * np.minimum(1, sizes / 20)
-            self.seen[template] += sizes
+            sizes = np.bincount(column, minlength=self.buckets)
+            used = np.flatnonzero(sizes)
+            column, sizes = (np.cumsum(sizes > 0) - 1)[column], sizes[used]
+            slope = np.stack([np.bincount(column, row, len(used)) for row in error]) / sizes
+            self.squares[template, used] += (slope**2).mean(axis=0)
+            self.weights[template][:, used] -= 0.3 * slope / np.sqrt(self.squares[template, used]) * np.minimum(1, sizes / 20)
+            self.seen[template, used] += sizes
+
+    def turn_step(self, trees: WordTrees, contexts: np.ndarray, number: np.ndarray, kind: np.ndarray) -> None:
+        """One damped Newton step for each feature of the turns; ``turn_seen`` adds up the curvature."""
+        sizes, places = trees.turns(number, kind)
+        features = _turn_features(contexts, sizes, trees.nodes[places], len(self.turn_weights))
+        chance = 1 / (1 + np.exp(-_odds(trees, self.turn_weights, places, features)))
+        error, curve = 0.4 * (trees.right[places] - chance), chance * (1 - chance)
+        for feature in features:
+            np.add.at(self.turn_seen, feature, curve)
+            np.add.at(self.turn_weights, feature, error / (self.turn_seen[feature] + np.float32(1)))
 
 
 def _chunked(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, int, list[bytes]]]:
@@ -178,37 +279,61 @@ def _chunked(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[p
             yield batch, start, texts
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted means of the weights of each feature; a task holds its features' sums only."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for feature, seen, data in zip(*(column.to_pylist() for column in batch.columns)):
-            sums[feature] = sums.get(feature, 0) + np.append(np.frombuffer(data, np.float32).astype(np.float64) * seen, seen)
-    means = [(total[:-1] / total[-1]).astype(np.float32).tobytes() for total in sums.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(means, pa.binary())], ["feature", "weights"])
+_WEIGHTS = "part int, start long, features binary, seen binary, weights binary"
+
 
+def _blocks(part: int, seen: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The features that were seen, with their weights (one row each) in half precision, in blocks."""
+    for start in range(0, len(seen), _BLOCK):
+        rows = np.flatnonzero(seen[start : start + _BLOCK])
+        data = [rows.astype(np.uint16), seen[start + rows], weights[start + rows].astype(np.float16)]
+        columns = [pa.array([part], pa.int32()), pa.array([start]), *(pa.array([values.tobytes()], pa.binary()) for values in data)]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "start", "features", "seen", "weights"])
 
-def train_classes(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Train the class predictor on all texts of ``docs``; the model has a fixed size."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer()
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weighted means of the weights of each feature; a task holds its blocks' sums only."""
+    sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part, start, *data in zip(*(column.to_pylist() for column in batch.columns)):
+            rows, seen, weights = (np.frombuffer(values, kind) for values, kind in zip(data, (np.uint16, np.float32, np.float16)))
+            width = 1 if part else CLASSES + 1
+            mass, total = sums.setdefault((part, start), (np.zeros(_BLOCK, np.float32), np.zeros((_BLOCK, width), np.float32)))
+            mass[rows] += seen
+            total[rows] += weights.reshape(-1, width) * seen[:, None]
+    for (part, start), (mass, total) in sums.items():
+        yield from (
+            batch.set_column(1, "start", pa.array([start])) for batch in _blocks(part, mass, total / np.maximum(mass, 1e-30)[:, None])
+        )
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, trees: WordTrees) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the class predictor and of the trees' turns, trained on all texts of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, trees))
+    words = len(vocabulary.counts)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, trees = shared.value
+        trainer = Trainer(words)
         for _, _, texts in _chunked(batches, 0):
-            number, kind, _, _ = shared.value.tokens(texts)
-            features = _features(number, kind)
+            number, kind, _, _ = vocabulary.tokens(texts)
+            contexts = _contexts(number, kind)
+            features = _class_features(contexts, trainer.buckets)
             for first in range(0, len(kind), STEP_TOKENS):
                 trainer.step(features[:, first : first + STEP_TOKENS], kind[first : first + STEP_TOKENS])
-        rows = np.flatnonzero(trainer.seen)
-        data = [weights.tobytes() for weights in trainer.weights.transpose(0, 2, 1).reshape(-1, CLASSES + 1)[rows]]
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(trainer.seen.ravel()[rows]), pa.array(data, pa.binary())], ["feature", "seen", "weights"])
+            for first in range(0, len(kind), TREE_TOKENS):
+                at = slice(first, first + TREE_TOKENS)
+                trainer.turn_step(trees, contexts[:, at], number[at], kind[at])
+        yield from _blocks(0, trainer.seen.ravel(), trainer.weights.transpose(0, 2, 1).reshape(-1, CLASSES + 1))
+        yield from _blocks(1, trainer.turn_seen, trainer.turn_weights)
 
-    trained = docs.select("text").mapInArrow(train, "feature long, seen long, weights binary")
-    rows = trained.repartition("feature").mapInArrow(_average, "feature long, weights binary").collect()
-    weights = np.zeros((BUCKETS * _TEMPLATES, CLASSES + 1), np.float32)
-    for row in rows:
-        weights[row["feature"]] = np.frombuffer(row["weights"], np.float32)
-    return np.ascontiguousarray(weights.reshape(_TEMPLATES, BUCKETS, -1).transpose(0, 2, 1))
+    trained = docs.select("text").mapInArrow(learn, _WEIGHTS)
+    empty = Trainer(words)
+    found = np.zeros((_TEMPLATES * empty.buckets, CLASSES + 1), np.float16), np.zeros((len(empty.turn_weights), 1), np.float16)
+    for row in trained.repartition("part", "start").mapInArrow(_average, _WEIGHTS).toLocalIterator():
+        weights = found[row["part"]]
+        weights[row["start"] + np.frombuffer(row["features"], np.uint16).astype(np.int64)] = np.frombuffer(row["weights"], np.float16).reshape(-1, weights.shape[1])
+    return np.ascontiguousarray(found[0].reshape(_TEMPLATES, empty.buckets, -1).transpose(0, 2, 1)), found[1].ravel()
 
 
 def _class_totals(counts: DataFrame, classes: WordClasses) -> np.ndarray:
@@ -246,21 +371,26 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
     classes = WordClasses.learn(listed[:_CLASS_WORDS], numbers[:_CLASS_WORDS])
     kinds = np.append(classes.of(listed), [END, 0]).astype(np.int32)
     vocabulary = Vocabulary({word: i for i, word in enumerate(listed)} | {_END_MARK: -2}, numbers, kinds, classes)
-    weights = train_classes(training, vocabulary)
-    model = spark.sparkContext.broadcast((vocabulary, weights, np.log10(_class_totals(counts, classes)), texts))
+    others = _class_totals(counts, classes)[:CLASSES] - np.bincount(kinds[:-2], numbers + 1, CLASSES)
+    trees = WordTrees.build(numbers + 1, kinds[:-2], others)
+    model = spark.sparkContext.broadcast((vocabulary, trees, *train(training, vocabulary, trees), np.append(np.log10(others), 0.0), texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights, class_logs, texts = model.value
+        vocabulary, trees, weights, turn_weights, other_logs, texts = model.value
+        weights, turn_weights = weights.astype(np.float32), turn_weights.astype(np.float32)
         count_logs = np.append(np.log10(vocabulary.counts + 1.0), [np.log10(texts + 1.0), 0.0])  # the last two: end, not frequent
         for batch, start, part in _chunked(batches, 2):
             number, kind, first, rare = vocabulary.tokens(part)
-            features = _features(number, kind)
-            steps = (slice(i, i + STEP_TOKENS) for i in range(0, len(kind), STEP_TOKENS))
+            contexts = _contexts(number, kind)
+            features = _class_features(contexts, weights.shape[2])
+            steps = [slice(i, i + TREE_TOKENS) for i in range(0, len(kind), TREE_TOKENS)]
             chance = np.concatenate([np.take_along_axis(_softmax(weights, features[:, at]), kind[None, at], axis=0)[0] for at in steps])
-            share = np.log10(np.maximum(chance, 1e-30).astype(np.float64)) - np.where(kind == END, 0.0, class_logs[kind])
+            within = np.concatenate([_word_logs(trees, turn_weights, contexts[:, at], number[at], kind[at]) for at in steps])
+            # The counts of words that are not frequent are joined below.
+            model_logs = np.log10(np.maximum(chance, 1e-30).astype(np.float64)) + within - np.where(number == -1, other_logs[kind], 0.0)
             logs = count_logs[number]
             known = (number >= 0) | ((number == -2) & (texts > 0))
-            sums = [np.add.reduceat(values, first[:-1]) for values in (logs, share + np.where(kind == END, 0.0, logs), known.astype(np.int64))]
+            sums = [np.add.reduceat(values, first[:-1]) for values in (logs, model_logs, known.astype(np.int64))]
             rows = batch.slice(start, len(part))
             others = [list(Counter(words).items()) for words in rare]
             yield pa.RecordBatch.from_arrays(
