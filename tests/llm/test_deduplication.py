@@ -102,6 +102,13 @@ def test_a_large_group_of_near_copies_stays_together(spark):
     assert found.count() == len(set(prints)) and found.select("component").distinct().count() == 1
 
 
+def test_distances_beyond_the_index_are_refused():
+    from turnscope.llm.simhash import near_links
+
+    with pytest.raises(ValueError, match="up to 5"):
+        near_links(None, 6)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1100)] + [(5, 5), (7, 1000)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

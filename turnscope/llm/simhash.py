@@ -123,8 +123,12 @@ def near_links(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     Buckets hold distinct fingerprints, eight bytes each, whatever the number
     of documents behind them. Small buckets report each near pair once; large
     ones report a spanning set, so a group of n near copies gives about n
-    links and not n squared.
+    links and not n squared. The index finds every pair up to five differing
+    bits, as one of its three segments then has one at most; a larger ``most``
+    is an error.
     """
+    if most >= 2 * len(SEGMENTS):
+        raise ValueError(f"the index finds pairs of up to {2 * len(SEGMENTS) - 1} differing bits, not {most}")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
