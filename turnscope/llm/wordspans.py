@@ -1,11 +1,9 @@
-"""Remove long word sequences that an earlier document already has, by compacting a De Bruijn graph.
-
-The graph's edges are all runs of ``WINDOW`` consecutive words. Most of them
-lie on paths that never branch: wherever one edge of the path occurs, so does
-the next. Such a path is compacted to one row before it is joined. Where paths
-branch, because copies go on differently, the edges are joined one by one.
-Each edge keeps its source (document and word number), and a document loses
-the words of the edges that a document with a smaller id has too.
+"""Remove long word sequences that an earlier document already has.
+
+All runs of ``WINDOW`` consecutive words are windows. They are grouped by the
+short run inside them that has the smallest hash, then by their whole content
+(see ``repeats``). A document loses the words of the windows that a document
+with a smaller id has too. Windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
