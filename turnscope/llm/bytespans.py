@@ -1,10 +1,9 @@
 """Remove byte strings that occur more than once in a corpus, as a suffix array would find them.
 
 Two suffixes that agree in their first ``THRESHOLD`` bytes mark a repeated
-string. A full suffix array orders them far deeper than that, so the order
-here stops at the threshold: suffixes are grouped by a leading digit of
-``DIGIT`` bytes, then by longer ones, and a group that is down to a single
-suffix drops out. The groups left at full depth are the repeated strings.
+string. Suffixes are not sorted: these windows are grouped by the run of
+``DIGIT`` bytes inside them that has the smallest hash, then by their whole
+content (see ``repeats``), and groups of a single window drop out.
 """
 
 from __future__ import annotations
