@@ -9,6 +9,8 @@ what keeps a bad value from failing the task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
@@ -47,6 +49,33 @@ def lenient_timestamp(c, dtype=None) -> Column:
     )
 
 
+# Parts of a date pattern, in the order of an ISO timestamp.
+_PATTERN_PARTS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
+
+def iso_text(c, pattern: str) -> Column:
+    """Date or time text of another shape, such as ``MM/dd/yyyy``, as ISO text; any other text is null.
+
+    ``pattern`` holds ``yyyy``, ``MM`` and ``dd``, and for times also ``HH``,
+    ``mm`` and, if the text has seconds, ``ss``. Whether the result is a real
+    date is for the lenient parsers to tell.
+    """
+    found = re.findall("|".join(_PATTERN_PARTS), pattern)
+    dated, timed = set(found) & {"yyyy", "MM", "dd"}, set(found) & {"HH", "mm", "ss"}
+    if len(set(found)) != len(found) or len(dated) != 3 or timed not in ({"HH", "mm", "ss"}, {"HH", "mm"}, set()):
+        raise ValueError(f"not a date pattern: {pattern!r}")
+    shape = "".join(
+        rf"(\d{{{len(part)}}})" if part in _PATTERN_PARTS else re.escape(part)
+        for part in re.split(f"({'|'.join(_PATTERN_PARTS)})", pattern)
+    )
+    place = {part: f"${found.index(part) + 1}" for part in found}
+    iso = f"{place['yyyy']}-{place['MM']}-{place['dd']}"
+    if timed:
+        iso += f" {place['HH']}:{place['mm']}:{place.get('ss', '00')}"
+    text = _as_col(c).cast("string")
+    return F.when(text.rlike(rf"\A{shape}\z"), F.regexp_replace(text, rf"\A{shape}\z", iso))
+
+
 def parsed_number(c, dtype=None) -> Column:
     """The decimal reading of a value, null when it is not a number (NaN counts as not a number)."""
     c = _as_col(c)

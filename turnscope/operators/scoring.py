@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from turnscope.keys import FLIGHT_KEY, key_order
 from turnscope.operators.ranking import prefix_sums_within
+from turnscope.plans.workspace import written
 
 DEFAULT_WEIGHTS: "OrderedDict[str, float]" = OrderedDict(
     [
@@ -47,7 +48,8 @@ EASY, MEDIUM, DIFFICULT = "Easy", "Medium", "Difficult"
 MAX_BROADCAST_DAYS = 1_000_000
 
 
-def _per_day(df: DataFrame) -> DataFrame:
+def per_day(df: DataFrame) -> DataFrame:
+    """A table with one row a day, ready for a join with flights."""
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_DAYS else df
 
 
@@ -77,7 +79,7 @@ def percentile_ranks(df: DataFrame, features) -> DataFrame:
     rank = (F.col("_before") + (F.col("_c") + 1) / F.lit(2.0)) / F.col("_total")
     ranks = below.select(F.col(f"_group.{DAY}").alias(DAY), F.col("_group.feature").alias("_feature"), "_v", rank.alias("_rank"), (F.col("_c") < F.col("_total")).alias("_varied"))
     varied = ranks.where("_varied").groupBy(DAY).agg(F.collect_set("_feature").alias("_features"))
-    out = df.join(_per_day(varied), DAY, "left")
+    out = df.join(per_day(varied), DAY, "left")
     for f in present:
         own = ranks.where(F.col("_feature") == f).select(DAY, F.col("_v").alias("_value"), F.col("_rank").alias(f"{f}_pr"))
         out = out.withColumn("_value", F.col(f).cast("double")).join(own, [DAY, "_value"], "left").drop("_value")
@@ -86,13 +88,18 @@ def percentile_ranks(df: DataFrame, features) -> DataFrame:
     return out.drop("_features").withColumns(missing) if missing else out.drop("_features")
 
 
-def weighted_score(df: DataFrame, weights) -> DataFrame:
-    """``difficulty_score`` = sum of weight x rank, added in weight order; a null rank nulls it."""
+def score_of(weights) -> Column:
+    """Sum of weight x rank, added in weight order; a null rank nulls it."""
     score = None
     for f, w in weights.items():
         term = F.lit(float(w)) * F.col(f"{f}_pr")
         score = term if score is None else score + term
-    return df.withColumn(SCORE, score if score is not None else F.lit(0.0))
+    return score if score is not None else F.lit(0.0)
+
+
+def weighted_score(df: DataFrame, weights) -> DataFrame:
+    """Add ``difficulty_score`` (see ``score_of``)."""
+    return df.withColumn(SCORE, score_of(weights))
 
 
 def cut_positions(n: Column, q: float):
@@ -147,7 +154,7 @@ def rank_and_classes(df: DataFrame, quantiles=DEFAULT_QUANTILES, tie_columns=FLI
     cuts = cuts.select(DAY, "_n", *[lerp(F.col(f"_{c}_a"), F.col(f"_{c}_b"), F.col(f"_{c}_t")).alias(f"_{c}") for c in ("lo", "hi")])
     unranked = df.where(~has).withColumn(RANK, F.lit(None).cast("int"))
     rows = ranked.select(*cols, RANK).unionByName(unranked.select(*cols, RANK))
-    with_cuts = rows.join(_per_day(cuts), DAY, "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+    with_cuts = rows.join(per_day(cuts), DAY, "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
     return with_cuts.withColumn(CLASS, class_of(score, F.col("_n"), F.col("_lo"), F.col("_hi"))).drop("_n", "_lo", "_hi")
 
 
@@ -183,7 +190,7 @@ def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: i
     """
     score, dated = F.col(SCORE), df.where(F.col(DAY).isNotNull())
     sketch = dated.groupBy(DAY).agg(F.percentile_approx(SCORE, [float(q) for q in quantiles], accuracy).alias("_cuts"))
-    cuts = _per_day(sketch.select(DAY, F.col("_cuts")[0].alias("_lo"), F.col("_cuts")[1].alias("_hi")))
+    cuts = per_day(sketch.select(DAY, F.col("_cuts")[0].alias("_lo"), F.col("_cuts")[1].alias("_hi")))
     around = [F.count(score).alias("_n")]
     for cut in ("_lo", "_hi"):
         value = F.col(cut)
@@ -197,16 +204,17 @@ def daily_classes_approx(df: DataFrame, quantiles=DEFAULT_QUANTILES, accuracy: i
     counted = dated.join(cuts, DAY).groupBy(DAY).agg(*around)
     nearest = counted.select(DAY, "_n", *[_nearest_score(F.col("_n"), q, cut).alias(cut) for cut, q in zip(("_lo", "_hi"), quantiles)])
     cls = class_of(score, F.coalesce(F.col("_n"), F.lit(0)), F.col("_lo"), F.col("_hi"))
-    return df.join(_per_day(nearest), DAY, "left").withColumn(CLASS, cls).drop("_lo", "_hi", "_n")
+    return df.join(per_day(nearest), DAY, "left").withColumn(CLASS, cls).drop("_lo", "_hi", "_n")
 
 
 def daily_difficulty(df: DataFrame, weights=None, quantiles=DEFAULT_QUANTILES) -> DataFrame:
     """Percentile ranks, weighted score, daily rank and class for every row of a feature table.
 
-    The table is read several times, so callers pass a written one.
+    The table is read several times, so callers pass a written one. So are the
+    scores, which are written in between.
     """
     weights = DEFAULT_WEIGHTS if weights is None else weights
-    scored = weighted_score(percentile_ranks(df, list(weights)), weights)
+    scored = written(weighted_score(percentile_ranks(df, list(weights)), weights), "weighted-scores")
     return rank_and_classes(scored, quantiles)
 
 

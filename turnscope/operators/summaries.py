@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnscope.keys import FLIGHT_KEY
 from turnscope.operators.assembly import SSR_RATIO_COLUMNS
-from turnscope.operators.scoring import CLASS, DAY, DIFFICULT, SCORE
+from turnscope.operators.scoring import CLASS, DAY, DEFAULT_WEIGHTS, DIFFICULT, SCORE
 
 DEST = "scheduled_arrival_station_code"
 COUNTRY = "iso_country_code"
@@ -277,3 +277,28 @@ def score_validation_by_class(scored: DataFrame, late: float = LATE_THRESHOLD) -
             "pct_departures_late"
         ),
     )
+
+
+# What a report calls each feature that makes a flight hard.
+REASONS = {
+    "neg_slack_minutes": "Tight turns / negative slack",
+    "pax_load_factor": "High passenger load factor",
+    "transfer_bag_ratio": "High transfer bag ratio",
+    "special_needs_ratio": "High special needs ratio",
+}
+
+
+def difficult_flight_reasons(scored: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """Each Difficult flight with the weighted feature that adds most to its score, and that feature's share of it.
+
+    Of equal parts the feature weighted first is named. A score of 0 has no
+    reason and no share.
+    """
+    parts = [
+        F.struct((F.lit(float(w)) * F.col(f"{f}_pr")).alias("part"), F.lit(-i).alias("sooner"), F.lit(REASONS.get(f, f)).alias("reason"))
+        for i, (f, w) in enumerate(weights.items())
+    ]
+    most = F.when(F.col(SCORE) != 0, F.array_max(F.array(*parts)))
+    return scored.where(F.col(CLASS) == DIFFICULT).select(
+        *FLIGHT_KEY, DAY, SCORE, most["reason"].alias("reason"), (most["part"] / F.col(SCORE)).alias("share")
+    )

@@ -7,7 +7,9 @@ from turnscope.sources.tables import (
     BOOKINGS,
     FLIGHTS,
     REMARKS,
+    ExportFormat,
     FlightInputs,
+    load_csv_inputs,
     load_inputs,
     read_airports_csv,
     read_csv_table,
@@ -21,7 +23,9 @@ __all__ = [
     "BOOKINGS",
     "FLIGHTS",
     "REMARKS",
+    "ExportFormat",
     "FlightInputs",
+    "load_csv_inputs",
     "load_inputs",
     "read_airports_csv",
     "read_csv_export",
