@@ -63,3 +63,10 @@ def test_empty_table_and_refused_similarity(spark):
     assert similar_documents(empty).count() == 0
     with pytest.raises(ValueError, match="similarity"):
         similar_documents(empty, similarity=20)
+
+
+def test_crowded_tokens_are_searched_in_blocks(spark, monkeypatch):
+    texts = chains(8)[:150]
+    monkeypatch.setattr("turnscope.llm.shingles._PAIRWISE", 2)
+    monkeypatch.setattr("turnscope.llm.shingles._BLOCK_TOKENS", 700)
+    assert Counter(map(tuple, similar_documents(documents(spark, texts)).collect())) == groups_by_all_pairs(texts)

@@ -6,10 +6,10 @@ order that puts rare tokens first, so that sets meet at few tokens. What meets
 there has to share prefix tokens under two other orders as well before the
 whole sets are compared.
 
-Equal sets are one entry from the start. A token that many sets share is
-searched from a few of its members at a time; members that are grouped by
-then need no more comparisons, so a large group of near copies costs about
-one comparison for each member and token.
+Equal sets are one entry from the start. Where many sets meet, all are first
+compared with one of them, so a large group of near copies costs about one
+comparison for each member and token. What still belongs to different groups
+there is compared inside tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ SIMILARITY = 90
 FREQUENT_WORDS = 200_000
 #: Sets at one token that are compared pair by pair at once.
 _PAIRWISE = 16
+#: Tokens of the sets that one task compares with each other, for each of two blocks.
+_BLOCK_TOKENS = 500_000
 _STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -114,19 +116,82 @@ def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
     return sets.select(F.col("set").alias(side), *[F.col(name).alias(f"{side}_{name}") for name in columns])
 
 
+def _token_sets_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The whole sets, ``tokens``, of the documents with a ``key`` in ``keys``."""
+    wanted = key_filter(F.col("key"), keys)
+    keyed = docs.select(row_key().alias("key"), "text")
+    return written(keyed.filter(wanted(F.col("key"))).mapInArrow(_token_sets, "key long, tokens array<long>").dropDuplicates(["key"]), "candidate-sets")
+
+
 def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Those of the candidates ``a``, ``b`` that share prefix tokens under the other orders and are similar as whole sets."""
     both = pairs.join(_side(sets, "a", "key", "n", "second", "third"), "a").join(_side(sets, "b", "key", "n", "second", "third"), "b")
     left = both.filter(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
     left = written(left.select("a", "b", "a_key", "b_key", "a_n", "b_n"), "similar-candidates")
-    wanted = key_filter(F.col("key"), left.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct())
-    keyed = docs.select(row_key().alias("key"), "text")
-    whole = written(keyed.filter(wanted(F.col("key"))).mapInArrow(_token_sets, "key long, tokens array<long>").dropDuplicates(["key"]), "candidate-sets")
+    whole = _token_sets_of(docs, left.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct())
     for side in "ab":
         left = left.join(whole.select(F.col("key").alias(f"{side}_key"), F.col("tokens").alias(f"{side}_tokens")), f"{side}_key")
     return left.filter(_enough(F.size(F.array_intersect("a_tokens", "b_tokens")), similarity)).select("a", "b")
 
 
+def _shared(one: np.ndarray, sets: np.ndarray, starts: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many members of ``one`` each of the sets laid end to end holds; ``room`` is a table of zeros."""
+    room[one] = 1
+    counts = np.add.reduceat(room[sets], starts, dtype=np.int64)
+    room[one] = 0
+    return counts
+
+
+def _linked_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
+    """A function for ``applyInArrow``: links among the sets at one token, one for each group that joins another."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        names, columns = rows.column("set").to_pylist(), {}
+        for name in ("tokens", "second", "third"):
+            parts = rows.column(name).chunk(0)
+            columns[name] = np.unique(parts.flatten().to_numpy(), return_inverse=True)[1], np.concatenate(([0], np.cumsum(parts.value_lengths().to_numpy())))
+        sizes = np.diff(columns["tokens"][1])
+        room = np.zeros(max(len(values) for values, _ in columns.values()), np.int8)
+        group = np.unique(rows.column("group").to_pylist(), return_inverse=True)[1]
+        links = []
+        # Members of the largest group are met by all others and need not look for them.
+        for one in np.flatnonzero(group != np.bincount(group).argmax()):
+            others = np.flatnonzero((group != group[one]) & (100 * np.minimum(sizes, sizes[one]) >= similarity * np.maximum(sizes, sizes[one])))
+            for name in ("second", "third", "tokens"):
+                if not len(others):
+                    break
+                values, ends = columns[name]
+                lengths = ends[others + 1] - ends[others]
+                starts = np.cumsum(lengths) - lengths
+                picked = values[np.arange(lengths.sum()) + np.repeat(ends[others] - starts, lengths)]
+                shared = _shared(values[ends[one] : ends[one + 1]], picked, starts, room)
+                others = others[shared * (100 + similarity) >= (sizes[others] + sizes[one]) * similarity if name == "tokens" else shared > 0]
+            for other in others:
+                if group[other] != group[one]:
+                    links.append((names[one], names[other]))
+                    group[group == group[other]] = group[one]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    return link
+
+
+def links_at_tokens(docs: DataFrame, sets: DataFrame, members: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Links between the groups of ``members``, which have ``token``, ``set``, ``n`` and ``group``.
+
+    The sets at a token are compared inside tasks, so that only links leave
+    them. Tokens with many words behind them are cut into blocks, and every two
+    blocks meet in a task of their own.
+    """
+    weights = members.groupBy("token").agg(F.ceil(F.sum("n") / _BLOCK_TOKENS).cast("int").alias("blocks"))
+    placed = members.join(weights, "token").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    placed = placed.select("token", "set", "group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    whole = sets.join(members.select("set").distinct(), "set").select("set", "key", "second", "third")
+    whole = whole.join(_token_sets_of(docs, whole.select("key").distinct()), "key").drop("key")
+    meeting = placed.join(whole, "set").groupBy("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return meeting.applyInArrow(_linked_within(similarity), "a binary, b binary")
+
+
 def _candidates(members: DataFrame, hubs: DataFrame, similarity: int) -> DataFrame:
     """Pairs of a hub and a later member at one token that are in different groups and could be similar by size and place."""
     hubs = hubs.select("token", *[F.col(name).alias(f"a_{name}") for name in ("set", "n", "at", "group")])
@@ -141,28 +206,27 @@ def _candidates(members: DataFrame, hubs: DataFrame, similarity: int) -> DataFra
 def similar_groups(docs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The group of each distinct set that is similar to another: ``set`` and ``group``, a set that chains of similar pairs reach.
 
-    Each round compares the first members at every token with all others
-    there; these members are then done. A token's other members go on only
-    while they belong to different groups, and twice as many at a time, so
-    the rounds grow with the logarithm of the largest such token.
+    Sets at a token that few share are compared pair by pair. Where many meet,
+    all are first compared with one of them, which groups most near copies.
+    Only tokens whose members still belong to different groups are searched
+    whole.
     """
     index = sets.select("set", "n", F.posexplode("first").alias("at", "token"))
-    members = written(index.join(index.groupBy("token").count().filter("count > 1").select("token"), "token"), "shared-tokens")
-    groups, leading = docs.sparkSession.createDataFrame([], "set binary, group binary"), 1
-    while True:
-        named = members.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-        open_tokens = named.groupBy("token").agg(F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-        named = written(named.join(open_tokens.select("token", "members"), "token"), "open-tokens")
-        if named.isEmpty():
-            return groups
-        place = F.row_number().over(Window.partitionBy("token").orderBy("at", "n", "set"))
-        first = named.withColumn("place", place).filter(F.col("place") <= max(leading, _PAIRWISE))
-        hubs = written(first.filter((F.col("place") <= leading) | (F.col("members") <= _PAIRWISE)), "leading-members")
-        links = similar_pairs(docs, sets, written(_candidates(named, hubs, similarity), "met-pairs"), similarity)
-        known = groups.select(F.col("set").alias("a"), F.col("group").alias("b"))
-        groups = written(components(known.union(links)).select(F.col("node").alias("set"), F.col("component").alias("group")), "similar-groups")
-        members = named.join(hubs.select("token", "set"), ["token", "set"], "left_anti").select("token", "set", "n", "at")
-        leading *= 2
+    shared = index.groupBy("token").agg(F.count("*").alias("members")).filter("members > 1")
+    members = written(index.join(shared, "token").withColumn("group", F.col("set")), "shared-tokens")
+    place = F.row_number().over(Window.partitionBy("token").orderBy("at", "n", "set"))
+    first = members.withColumn("place", place).filter(F.col("place") <= _PAIRWISE)
+    hubs = first.filter((F.col("place") == 1) | (F.col("members") <= _PAIRWISE))
+    links = similar_pairs(docs, sets, written(_candidates(members, hubs, similarity), "met-pairs"), similarity)
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return written(components(links).select(F.col("node").alias("set"), F.col("component").alias("group")), "similar-groups")
+
+    groups = grouped(links)
+    many = members.filter(F.col("members") > _PAIRWISE).drop("group").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    divided = many.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
+    left = written(many.join(divided.select("token"), "token").select("token", "set", "n", "group"), "divided-tokens")
+    return grouped(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).union(links_at_tokens(docs, sets, left, similarity)))
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
