@@ -49,35 +49,35 @@ def word_sizes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.log2(top.column("n").to_numpy().astype(float) + 1).astype(np.uint64)[order]
 
 
-def tokens_of(text: bytes, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of a text's distinct shingles, and the hashes of each one's words, a row for each place.
+def tokens_of(text: bytes, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of a text's distinct shingles, the place of each one's first word, and hashes of all words.
 
     A text of fewer words is one shingle; one without words has none.
     """
     words = np.array([xxh64_intdigest(word) for word in text.lower().split()], np.uint64)
     width = min(width, len(words))
     if not width:
-        return words, words.reshape(0, 0)
-    places = np.stack([words[i : len(words) - width + 1 + i] for i in range(width)])
-    joined = np.full(places.shape[1], width, np.uint64)
-    for row in places:
-        joined = mixed(joined * np.uint64(_STEPS[0]) + row)
-    tokens, first = np.unique(joined, return_index=True)
-    return tokens, places[:, first]
+        return words, np.zeros(0, np.int64), words
+    joined = np.full(len(words) - width + 1, width, np.uint64)
+    for i in range(width):
+        joined = mixed(joined * np.uint64(_STEPS[0]) + words[i : i + len(joined)])
+    return *np.unique(joined, return_index=True), words
 
 
-def _orders(tokens: np.ndarray, words: np.ndarray, sizes: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+def _orders(tokens: np.ndarray, first: np.ndarray, words: np.ndarray, sizes: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
     """Three numbers for each token: by its rarest word, by all of its words, and by chance."""
     known, logs = sizes
-    found = np.zeros(words.shape, np.uint64)
+    found = np.zeros(len(words), np.uint64)
     if len(known):
         place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-        found = np.where(known[place] == words, logs[place], np.uint64(0))
+        found = np.where(known[place] == words, logs[place], found)
+    width = min(SHINGLE_WORDS, len(words))
+    found = np.stack([found[first + i] for i in range(width)])
     by_chance = mixed(tokens * np.uint64(_STEPS[1]))
     return [(found.min(axis=0) << np.uint64(56)) | (tokens >> np.uint64(8)), (found.sum(axis=0) << np.uint64(55)) | (by_chance >> np.uint64(9)), mixed(tokens * np.uint64(_STEPS[2]))]
 
 
-_PROFILE = "doc_id long, key long, n long, set binary, first array<long>, second array<long>, third array<long>"
+_PROFILE = "doc_id long, key long, n long, set binary, first array<long>, second array<int>, third array<int>"
 
 
 def _profiles(sizes, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -87,15 +87,17 @@ def _profiles(sizes, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], It
         for batch in small_batches(batches):
             counts, digests, prefixes = [], [], ([], [], [])
             for text in text_bytes(batch.column(2)):
-                tokens, words = tokens_of(text)
+                tokens, places, words = tokens_of(text)
                 counts.append(len(tokens))
                 digests.append(blake2b(tokens.tobytes(), digest_size=16).digest())
                 # Two similar sets differ in so few tokens that one is left among this many of each.
                 most = len(tokens) - -(-similarity * len(tokens) // 100) + 1 if len(tokens) else 0
-                for prefix, numbers in zip(prefixes, _orders(tokens, words, sizes.value) if most else [tokens] * 3):
+                for prefix, numbers in zip(prefixes, _orders(tokens, places, words, sizes.value) if most else [tokens] * 3):
                     prefix.append(np.sort(np.partition(numbers, most - 1)[:most] if most else numbers).view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(prefix) for prefix in prefixes[0]]))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(ends, np.concatenate(prefix)) for prefix in prefixes]
+            # Under the other orders it only matters whether two prefixes share anything, for which half of each number will do.
+            numbers = [np.concatenate(prefix) for prefix in prefixes]
+            lists = [pa.ListArray.from_arrays(ends, values) for values in (numbers[0], *[values.astype(np.int32) for values in numbers[1:]])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), *lists], ["doc_id", "key", "n", "set", "first", "second", "third"])
 
     return profile
@@ -143,7 +145,7 @@ def _shared(one: np.ndarray, sets: np.ndarray, starts: np.ndarray, room: np.ndar
 
 
 def _linked_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
-    """A function for ``applyInArrow``: links among the sets at one token, one for each group that joins another."""
+    """A function for ``applyInArrow``: links among sets that may be similar, one for each group that joins another."""
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -176,19 +178,19 @@ def _linked_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
-def links_at_tokens(docs: DataFrame, sets: DataFrame, members: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Links between the groups of ``members``, which have ``token``, ``set``, ``n`` and ``group``.
+def links_below_leaders(docs: DataFrame, sets: DataFrame, members: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Links between the groups of ``members``, which have ``leader``, ``set``, ``n`` and ``group``.
 
-    The sets at a token are compared inside tasks, so that only links leave
-    them. Tokens with many words behind them are cut into blocks, and every two
-    blocks meet in a task of their own.
+    The sets of one leader are compared inside tasks, so that only links leave
+    them. Leaders with many words behind them are cut into blocks, and every
+    two blocks meet in a task of their own.
     """
-    weights = members.groupBy("token").agg(F.ceil(F.sum("n") / _BLOCK_TOKENS).cast("int").alias("blocks"))
-    placed = members.join(weights, "token").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
-    placed = placed.select("token", "set", "group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    weights = members.groupBy("leader").agg(F.ceil(F.sum("n") / _BLOCK_TOKENS).cast("int").alias("blocks"))
+    placed = members.join(weights, "leader").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    placed = placed.select("leader", "set", "group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     whole = sets.join(members.select("set").distinct(), "set").select("set", "key", "second", "third")
     whole = whole.join(_token_sets_of(docs, whole.select("key").distinct()), "key").drop("key")
-    meeting = placed.join(whole, "set").groupBy("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    meeting = placed.join(whole, "set").groupBy("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return meeting.applyInArrow(_linked_within(similarity), "a binary, b binary")
 
 
@@ -224,9 +226,11 @@ def similar_groups(docs: DataFrame, sets: DataFrame, similarity: int = SIMILARIT
 
     groups = grouped(links)
     many = members.filter(F.col("members") > _PAIRWISE).drop("group").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    divided = many.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-    left = written(many.join(divided.select("token"), "token").select("token", "set", "n", "group"), "divided-tokens")
-    return grouped(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).union(links_at_tokens(docs, sets, left, similarity)))
+    divided = many.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.min("set").alias("leader")).filter("least < most")
+    # Tokens of one passage mostly have the same first member; together they send each set to a task once.
+    left = many.join(divided.select("token", "leader"), "token").select("leader", "set", "n", "group").distinct()
+    left = written(left, "divided-tokens")
+    return grouped(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).union(links_below_leaders(docs, sets, left, similarity)))
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
