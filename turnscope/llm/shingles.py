@@ -43,7 +43,7 @@ _STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 def word_sizes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the corpus's most frequent words, sorted, and the binary logarithm of each one's count."""
-    top = most_frequent(word_counts(docs), FREQUENT_WORDS).toArrow()
+    top = most_frequent(written(word_counts(docs), "word-counts"), FREQUENT_WORDS).toArrow()
     hashes = np.array([xxh64_intdigest(word) for word in top.column("word").to_pylist()], np.uint64)
     order = np.argsort(hashes)
     return hashes[order], np.log2(top.column("n").to_numpy().astype(float) + 1).astype(np.uint64)[order]
@@ -125,15 +125,10 @@ def _token_sets_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return written(keyed.filter(wanted(F.col("key"))).mapInArrow(_token_sets, "key long, tokens array<long>").dropDuplicates(["key"]), "candidate-sets")
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Those of the candidates ``a``, ``b`` that share prefix tokens under the other orders and are similar as whole sets."""
-    both = pairs.join(_side(sets, "a", "key", "n", "second", "third"), "a").join(_side(sets, "b", "key", "n", "second", "third"), "b")
-    left = both.filter(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-    left = written(left.select("a", "b", "a_key", "b_key", "a_n", "b_n"), "similar-candidates")
-    whole = _token_sets_of(docs, left.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct())
-    for side in "ab":
-        left = left.join(whole.select(F.col("key").alias(f"{side}_key"), F.col("tokens").alias(f"{side}_tokens")), f"{side}_key")
-    return left.filter(_enough(F.size(F.array_intersect("a_tokens", "b_tokens")), similarity)).select("a", "b")
+def pairs_under_other_orders(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the candidates ``a``, ``b`` that share prefix tokens under the other orders too."""
+    both = pairs.join(_side(sets, "a", "n", "second", "third"), "a").join(_side(sets, "b", "n", "second", "third"), "b")
+    return both.filter(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")).select("a", "b", "a_n", "b_n")
 
 
 def _shared(one: np.ndarray, sets: np.ndarray, starts: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -178,19 +173,22 @@ def _linked_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
-def links_below_leaders(docs: DataFrame, sets: DataFrame, members: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def links_below_leaders(docs: DataFrame, sets: DataFrame, members: DataFrame, across: bool, similarity: int = SIMILARITY) -> DataFrame:
     """Links between the groups of ``members``, which have ``leader``, ``set``, ``n`` and ``group``.
 
     The sets of one leader are compared inside tasks, so that only links leave
-    them. Leaders with many words behind them are cut into blocks, and every
-    two blocks meet in a task of their own.
+    them. Leaders with many words behind them are cut into blocks. With
+    ``across`` every two blocks meet in a task of their own; without it each
+    block meets the leader only, who has to be a member.
     """
     weights = members.groupBy("leader").agg(F.ceil(F.sum("n") / _BLOCK_TOKENS).cast("int").alias("blocks"))
     placed = members.join(weights, "leader").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
-    placed = placed.select("leader", "set", "group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = placed.select("leader", "set", "group", "block", F.explode(everywhere if across else F.when(F.col("set") == F.col("leader"), everywhere).otherwise(F.array("block"))).alias("other"))
     whole = sets.join(members.select("set").distinct(), "set").select("set", "key", "second", "third")
     whole = whole.join(_token_sets_of(docs, whole.select("key").distinct()), "key").drop("key")
-    meeting = placed.join(whole, "set").groupBy("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    place = (F.least("block", "other"), F.greatest("block", "other")) if across else (F.col("other"), F.col("other"))
+    meeting = placed.join(whole, "set").groupBy("leader", place[0].alias("low"), place[1].alias("high"))
     return meeting.applyInArrow(_linked_within(similarity), "a binary, b binary")
 
 
@@ -202,7 +200,7 @@ def _candidates(members: DataFrame, hubs: DataFrame, similarity: int) -> DataFra
     # Tokens before this one can only be common with tokens before it, and so for those after it.
     most = F.least("a_at", "b_at") + 1 + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at")) - 1
     met = met.filter(later & (F.col("a_group") != F.col("b_group")) & _enough(most, similarity))
-    return met.select(F.least("a_set", "b_set").alias("a"), F.greatest("a_set", "b_set").alias("b")).distinct()
+    return met.select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -219,7 +217,11 @@ def similar_groups(docs: DataFrame, sets: DataFrame, similarity: int = SIMILARIT
     place = F.row_number().over(Window.partitionBy("token").orderBy("at", "n", "set"))
     first = members.withColumn("place", place).filter(F.col("place") <= _PAIRWISE)
     hubs = first.filter((F.col("place") == 1) | (F.col("members") <= _PAIRWISE))
-    links = similar_pairs(docs, sets, written(_candidates(members, hubs, similarity), "met-pairs"), similarity)
+    pairs = written(pairs_under_other_orders(sets, _candidates(members, hubs, similarity)), "met-pairs")
+    # Each set goes to the tasks of those that it may be similar to, not both sets to a task for every pair.
+    first_sides = pairs.select(F.col("a").alias("leader"), F.col("a").alias("set"), F.col("a_n").alias("n")).distinct()
+    below = first_sides.union(pairs.select("a", "b", "b_n")).withColumn("group", F.col("set"))
+    links = links_below_leaders(docs, sets, below, across=False, similarity=similarity)
 
     def grouped(links: DataFrame) -> DataFrame:
         return written(components(links).select(F.col("node").alias("set"), F.col("component").alias("group")), "similar-groups")
@@ -230,7 +232,7 @@ def similar_groups(docs: DataFrame, sets: DataFrame, similarity: int = SIMILARIT
     # Tokens of one passage mostly have the same first member; together they send each set to a task once.
     left = many.join(divided.select("token", "leader"), "token").select("leader", "set", "n", "group").distinct()
     left = written(left, "divided-tokens")
-    return grouped(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).union(links_below_leaders(docs, sets, left, similarity)))
+    return grouped(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).union(links_below_leaders(docs, sets, left, across=True, similarity=similarity)))
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
