@@ -1,5 +1,6 @@
 """Deduplication jobs against direct searches over small tables."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -115,18 +116,24 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(1000, 1100)]}
 
 
+def windows_of(lines):
+    return [tuple(lines[p : p + 3]) for p in range(len(lines) - 2)]
+
+
 def lines_by_hand(texts):
-    """Windows in the order of id and line; every later occurrence loses its three lines."""
+    """Windows in the order of id and line; a later occurrence loses its lines, but for those of any first occurrence."""
+    counts = Counter(w for _, text in {t for t in texts if t[1] is not None} for w in windows_of(text.split("\n")))
     seen, result = set(), {}
     for i, text in sorted({t for t in texts if t[1] is not None}, key=lambda t: (t[0] is None, t[0] or 0)):
         lines = text.split("\n")
-        windows = [tuple(lines[p : p + 3]) for p in range(len(lines) - 2)]
-        gone = set()
-        for p, window in enumerate(windows):
+        gone, kept = set(), set()
+        for p, window in enumerate(windows_of(lines)):
             if window in seen:
                 gone |= {p, p + 1, p + 2}
+            elif counts[window] > 1:
+                kept |= {p, p + 1, p + 2}
             seen.add(window)
-        result[i, text] = "\n".join(line for p, line in enumerate(lines) if p not in gone)
+        result[i, text] = "\n".join(line for p, line in enumerate(lines) if p not in gone - kept)
     return result
 
 
@@ -140,7 +147,16 @@ def test_repeated_line_windows(spark):
     expected = lines_by_hand(texts)
     rows = {(r.doc_id, r.text, r.n_chars) for r in result.collect()}
     assert rows == {(i, expected.get((i, text), text), len(expected.get((i, text), text) or "")) for i, text in texts}
-    assert (4, "a\na\na", 5) not in rows and (2, "", 0) in rows and result.count() == len(texts)
+    assert (4, "a\na\na", 5) in rows and (2, "", 0) in rows and result.count() == len(texts)
+
+
+def test_the_first_copy_stays_whole_where_a_passage_overlaps_itself(spark):
+    texts = [(1, "x\ny\nx\ny\nx\nz"), (2, "p\np\np\np"), (3, "q\nr\ns\nq\nr\ns\nq\nr\ns")]
+    kept = {r.doc_id: r.text.replace("\n", "") for r in dedup_lines(documents(spark, texts)).collect()}
+    assert kept == {1: "xyxz", 2: "ppp", 3: "qrsqr"}
+    draw = random.Random(11)
+    texts = [(i, "\n".join(draw.choices("abc", k=draw.randint(0, 14)))) for i in range(300)]
+    assert {(r.doc_id, r.text) for r in dedup_lines(documents(spark, texts)).collect()} == {(i, text) for (i, _), text in lines_by_hand(texts).items()}
 
 
 @pytest.mark.parametrize("job", [remove_repeated_bytes, remove_repeated_words, dedup_lines, near_duplicate_groups, one_of_each_group])

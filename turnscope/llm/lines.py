@@ -3,7 +3,9 @@
 Every run of three consecutive lines is a window. A window that already
 occurred, in a document with a smaller id or earlier in the same one, loses
 its lines; overlapping windows merge, so a long repeated passage goes whole.
-Single repeated lines stay. The work is DataFrame functions only.
+Lines of a window's first occurrence always stay, also where a passage
+overlaps its own repetition. Single repeated lines stay. The work is DataFrame
+functions only.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ def _window_hashes(lines: Column) -> Column:
 
 
 def repeated_line_windows(docs: DataFrame) -> DataFrame:
-    """Starts of the windows to remove: ``key`` of the document and ``starts``, an array of line numbers from 0.
+    """Where repeated windows start: ``key`` of the document, and two arrays of line numbers from 0.
 
-    The first occurrence stays: the one with the smallest id (null last), then
-    key, then line. Counts are combined in each task before the shuffle.
+    ``firsts`` holds first occurrences, those with the smallest id (null last),
+    then key, then line; ``starts`` holds the later ones, which are to be
+    removed. Documents without later ones are left out. Counts are combined in
+    each task before the shuffle.
     """
     lines = docs.select("doc_id", row_key().alias("key"), F.split("text", "\n").alias("lines"))
     windows = lines.select(
@@ -39,8 +43,14 @@ def repeated_line_windows(docs: DataFrame) -> DataFrame:
     )
     windows = windows.withColumn("at", F.struct("doc", "start"))
     first = windows.groupBy("window").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = windows.join(first, "window").filter(F.col("at") > F.col("first"))
-    return later.groupBy(F.col("doc.key").alias("key")).agg(F.collect_set("start").alias("starts"))
+    repeated, later = windows.join(first, "window"), F.col("at") > F.col("first")
+    starts = F.collect_set(F.when(later, F.col("start"))).alias("starts")
+    firsts = F.collect_set(F.when(~later, F.col("start"))).alias("firsts")
+    return repeated.groupBy(F.col("doc.key").alias("key")).agg(starts, firsts).filter(F.size("starts") > 0)
+
+
+def _covered_lines(starts: str) -> Column:
+    return F.flatten(F.transform(starts, lambda s: F.sequence(s, s + (WINDOW_LINES - 1))))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -55,12 +65,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), row_key().alias("key"))
     joined = keyed.join(repeated_line_windows(docs), "key", "left")
     lines = F.split("row.text", "\n")
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (WINDOW_LINES - 1))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
+    removed = F.array_except(_covered_lines("starts"), _covered_lines("firsts"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     # The array of one element holds the split lines, so that they are split once for each row.
     rebuilt = F.get(F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")), F.lit(0))
     text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(rebuilt)
-    changed = joined.select("row", text.alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("lines"), F.size(F.array_distinct(F.coalesce(covered, F.array().cast("array<int>")))).alias("gone"))
+    changed = joined.select("row", text.alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("lines"), F.size(F.coalesce(removed, F.array().cast("array<int>"))).alias("gone"))
     columns = {name: F.col(f"row.`{name}`") for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("gone") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
