@@ -24,11 +24,14 @@ from turnscope.llm.vocabulary import most_frequent, word_counts
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
-_WORDS = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|(?:access|private|client)[ _-](?:key|secret)|credentials?|login)(?![a-z0-9])"
-#: A credential word, alone or in a longer name such as ``DB_PASSWORD`` or ``secret_key``, and the value after it.
+#: A word begins and ends beside a character that is no letter or digit, or where lower case turns to upper case.
+_WORD_START = r"(?:(?<![a-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"
+_WORD_END = r"(?:(?![a-z0-9])|(?-i:(?<=[a-z])(?=[A-Z])))"
+_WORDS = rf"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|(?:access|private|client)[ _-]?(?:key|secret)|credentials?|login){_WORD_END}"
+#: A credential word, alone or in a longer name such as ``DB_PASSWORD`` or ``secretKey``, and the value after it on the line.
 #: The rest of a name holds no further credential word, so a long name is read once.
 CREDENTIAL = re.compile(
-    rf"""(?<![a-z0-9]){_WORDS}(?:[_.-]++(?!{_WORDS})[a-z0-9]++)*+["']?\s*+(?:is|are|was|:=|=>|[:=])\s*+["'`]?([^\s"'`<>]{{6,}})""",
+    rf"""{_WORD_START}{_WORDS}(?:[_.-]*+(?!{_WORDS})(?-i:[A-Z]++[a-z0-9]*+|[a-z0-9]++))*+["']?[ \t]*+(?:(?:is|are|was)[ \t]|:=|=>|[:=])[ \t]*+["'`]?([^\s"'`<>]{{6,}})""",
     re.IGNORECASE | re.ASCII,
 )
 #: Kinds of spans, in the order in which spans with one start are listed.
@@ -103,11 +106,14 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int,
         spans += [("assign", m.start(), m.end(), guess_cost(m[2], ranks)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     spans += [("access", m.start(), m.end(), None) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", m.start(), m.end(), None) for m in HEX_STRING.finditer(text)]
-    known = [(start, end) for _, start, end, _ in spans]
+    known = sorted((start, end) for _, start, end, _ in spans)
+    passed = covered = 0
     for m in CREDENTIAL.finditer(text):
         start, end = m.span(1)
         end = start + len(m[1].rstrip(".,;:!?)"))
-        if end - start >= 6 and not any(a <= start and end <= b for a, b in known):
+        while passed < len(known) and known[passed][0] <= start:
+            covered, passed = max(covered, known[passed][1]), passed + 1
+        if end - start >= 6 and end > covered:
             cost = guess_cost(text[start:end], ranks)
             if cost >= HARD_TO_GUESS:
                 spans.append(("guess", start, end, cost))
