@@ -9,6 +9,7 @@ most probable ones, and the vectors there are ranked by exact inner product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,6 +116,18 @@ def learn_partitions(vectors: np.ndarray, parts: int, neighbours: int = NEIGHBOU
     return model
 
 
+def fit_partitions(sample: DataFrame, parts: int, neighbours: int = NEIGHBOURS) -> Partitions:
+    """Learn partitions from the column ``vector`` of a bounded sample in one task; only the weights reach the driver."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).column("vector").combine_chunks()
+        model = learn_partitions(_matrix(rows, len(rows[0])), parts, neighbours)
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "visits": model.visits, "length": model.length}])
+
+    row = sample.select("vector").coalesce(1).mapInArrow(learn, "weights binary, visits long, length long").first()
+    return Partitions(np.frombuffer(row["weights"]).reshape(row["length"] + 1, -1), row["visits"], row["length"])
+
+
 def usable(vector: Column) -> Column:
     """True for vectors that are not null or all zero and hold no null or non-finite number."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -167,8 +180,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = NEIGHBO
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     clean = clean.filter(F.size("vector") == lengths["length"]).distinct()
-    sample = clean.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    model = learn_partitions(_matrix(sample.column("vector").combine_chunks(), lengths["length"]), PARTITIONS, count)
+    sample = clean.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
+    model = fit_partitions(sample, PARTITIONS, count)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
