@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnscope.operators import geography, regression, rollups, summaries
 from turnscope.operators.insights import insight_rows
 from turnscope.operators.scoring import daily_classes_approx, percentile_ranks, weighted_score, DEFAULT_WEIGHTS
-from turnscope.plans.scoring import feature_table, scored_table
+from turnscope.plans.scoring import eda_summary, feature_table, scored_table
 from turnscope.sources.tables import load_inputs
 
 FEATURES = regression.DRIVER_FEATURES
@@ -168,3 +168,20 @@ def test_approximate_classes_on_a_large_day(spark):
     hi = pdf.loc[pdf["difficulty_class"] == "Difficult", "difficulty_score"].min()
     lo = pdf.loc[pdf["difficulty_class"] == "Easy", "difficulty_score"].max()
     assert _within_rank(s, hi, 0.75) and _within_rank(s, lo, 0.25)
+
+
+def test_the_exploratory_record_reads_the_table_once(spark, scratch_dir):
+    draw = np.random.default_rng(3)
+    rows = [(float(a), float(b), float(3 * a - 2 * b), 0.25) for a, b in draw.random((40, 2))]
+    rows += [(None, 0.5, 9.0, None), (0.5, None, 9.0, 0.75), (0.5, 0.5, None, None)]
+    table = spark.createDataFrame(rows, "special_needs_ratio double, pax_load_factor double, departure_delay_minutes double, pet_ratio double")
+    table.write.parquet(scratch_dir + "/scored")
+    record = eda_summary(spark.read.parquet(scratch_dir + "/scored"))
+    assert record._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    row = record.first()
+    assert row.delay_coeff_special_needs == pytest.approx(3) and row.delay_coeff_load_factor == pytest.approx(-2)
+    load, delay = np.array([(b, d) for _, b, d, _ in rows if b is not None and d is not None]).T
+    assert row.load_vs_delay_slope == pytest.approx(np.polyfit(load, delay, 1)[0])
+    assert row.n_flights_tight_turn is None and (row.pet_ratio["count"], row.pet_ratio["max"]) == (41, 0.75)
+    empty = eda_summary(table.limit(0)).first()
+    assert empty.delay_coeff_load_factor is None and empty.load_vs_delay_slope is None and empty.pet_ratio["count"] == 0

@@ -17,6 +17,8 @@ test that merged floating-point variances cannot blur.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -44,24 +46,31 @@ def _m(name: str) -> str:
     return f"__{name}"
 
 
-def moment_columns(features: list[str], target: str) -> list[Column]:
-    """Row count, min/max and mean of each feature, and all population covariances."""
-    cols = [F.count(F.lit(1)).alias("n")]
+def moment_columns(features: list[str], target: str, rows: Column | None = None) -> list[Column]:
+    """Row count, min/max and mean of each feature, and all population covariances.
+
+    ``rows`` limits the moments to the rows where it is true, so that they can
+    be taken in one aggregate with measures over other rows.
+    """
+
+    def of(name: str) -> Column:
+        return F.col(name) if rows is None else F.when(rows, F.col(name))
+
+    cols = [(F.count(F.lit(1)) if rows is None else F.count_if(rows)).alias("n")]
     for i, a in enumerate(features):
         cols += [
-            F.min(a).alias(_m(f"min_{i}")),
-            F.max(a).alias(_m(f"max_{i}")),
-            F.avg(a).alias(_m(f"mean_{i}")),
-            F.covar_pop(a, target).alias(_m(f"cy_{i}")),
+            F.min(of(a)).alias(_m(f"min_{i}")),
+            F.max(of(a)).alias(_m(f"max_{i}")),
+            F.avg(of(a)).alias(_m(f"mean_{i}")),
+            F.covar_pop(of(a), of(target)).alias(_m(f"cy_{i}")),
         ]
         for j in range(i, len(features)):
-            cols.append(F.covar_pop(a, features[j]).alias(_m(f"c_{i}_{j}")))
+            cols.append(F.covar_pop(of(a), of(features[j])).alias(_m(f"c_{i}_{j}")))
     return cols
 
 
-def _solver(group_cols: list[str], features: list[str], standardize: bool, min_rows: int, rcond: float = RCOND):
-    """The per-batch solve run in Python workers; self-contained so it ships by value."""
-    k = len(features)
+def _moment_solver(k: int, standardize: bool, rcond: float = RCOND):
+    """The slopes of ``k`` features from one row of moments; self-contained so it ships by value."""
 
     def solve_one(row) -> np.ndarray:
         cov = np.zeros((k, k))
@@ -80,6 +89,13 @@ def _solver(group_cols: list[str], features: list[str], standardize: bool, min_r
             return np.linalg.pinv(corr, rcond=rcond) @ (cy / sd)
         return np.linalg.pinv(cov, rcond=rcond) @ cy
 
+    return solve_one
+
+
+def _solver(group_cols: list[str], features: list[str], standardize: bool, min_rows: int, rcond: float = RCOND):
+    """The per-batch solve run in Python workers."""
+    solve_one = _moment_solver(len(features), standardize, rcond)
+
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -88,7 +104,7 @@ def _solver(group_cols: list[str], features: list[str], standardize: bool, min_r
                 if n < min_rows:
                     if group_cols:
                         continue
-                    coefs = [None] * k
+                    coefs = [None] * len(features)
                 else:
                     coefs = [float(v) for v in solve_one(row)]
                 for f, c in zip(features, coefs):
@@ -131,33 +147,51 @@ def fit_least_squares(
 
 # ---------------------------------------------------------------- models
 
-def load_delay_slope(features: DataFrame, min_rows: int = 6) -> DataFrame:
-    """Slope of departure delay on load factor; null under ``min_rows`` complete rows, 0 for constant load."""
-    rows = complete_rows(features, ["pax_load_factor", "departure_delay_minutes"])
-    x, y = F.col("pax_load_factor"), F.col("departure_delay_minutes")
-    n = F.count(F.lit(1))
-    slope = (
-        F.when(n < min_rows, F.lit(None).cast("double"))
+SLOPE_COLUMNS = ["pax_load_factor", "departure_delay_minutes"]
+DELAY_FEATURES = ["special_needs_ratio", "pax_load_factor"]
+
+
+def _complete(cols: list[str]) -> Column:
+    return reduce(and_, [F.col(c).isNotNull() for c in cols])
+
+
+def load_delay_slope_column(min_rows: int = 6) -> Column:
+    """An aggregate: the slope of departure delay on load factor over the rows that have both."""
+    rows = _complete(SLOPE_COLUMNS)
+    x, y = (F.when(rows, F.col(c)) for c in SLOPE_COLUMNS)
+    return (
+        F.when(F.count_if(rows) < min_rows, F.lit(None).cast("double"))
         .when(F.max(x) == F.min(x), F.lit(0.0))
         .otherwise(F.covar_pop(x, y) / F.var_pop(x))
     )
-    return rows.agg(n.alias("n"), slope.alias("load_vs_delay_slope"))
+
+
+def load_delay_slope(features: DataFrame, min_rows: int = 6) -> DataFrame:
+    """Slope of departure delay on load factor; null under ``min_rows`` complete rows, 0 for constant load."""
+    return features.agg(F.count_if(_complete(SLOPE_COLUMNS)).alias("n"), load_delay_slope_column(min_rows).alias("load_vs_delay_slope"))
+
+
+def delay_moments() -> Column:
+    """An aggregate: the moments that ``delay_coefficients`` needs, over complete rows."""
+    target = "departure_delay_minutes"
+    return F.struct(*moment_columns(DELAY_FEATURES, target, _complete([*DELAY_FEATURES, target])))
+
+
+def delay_coefficients(moments: str, min_rows: int = 6) -> Column:
+    """Slopes of departure delay on special-needs ratio and load factor, an array; null under ``min_rows`` rows."""
+    solve_one = _moment_solver(len(DELAY_FEATURES), standardize=False)
+
+    @F.pandas_udf("array<double>")
+    def solve(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series([solve_one(row).tolist() if row["n"] >= min_rows else None for _, row in rows.iterrows()], dtype=object)
+
+    return solve(F.col(moments))
 
 
 def delay_regression(features: DataFrame, min_rows: int = 6) -> DataFrame:
     """Departure delay on special-needs ratio and load factor together, unstandardised; one row."""
-    fit = fit_least_squares(
-        features,
-        ["special_needs_ratio", "pax_load_factor"],
-        "departure_delay_minutes",
-        standardize=False,
-        min_rows=min_rows,
-    )
-    return fit.agg(
-        F.max("n").alias("n"),
-        F.max(F.when(F.col("feature") == "special_needs_ratio", F.col("coef"))).alias("delay_coeff_special_needs"),
-        F.max(F.when(F.col("feature") == "pax_load_factor", F.col("coef"))).alias("delay_coeff_load_factor"),
-    )
+    fitted = features.agg(delay_moments().alias("moments")).select("moments.n", delay_coefficients("moments", min_rows).alias("slopes"))
+    return fitted.select("n", F.col("slopes")[0].alias("delay_coeff_special_needs"), F.col("slopes")[1].alias("delay_coeff_load_factor"))
 
 
 def driver_features(df: DataFrame, features=DRIVER_FEATURES) -> list[str]:

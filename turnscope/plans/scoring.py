@@ -23,9 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnscope.operators.assembly import flight_features
+from turnscope.operators.assembly import SSR_RATIO_COLUMNS, flight_features
 from turnscope.operators.charts import delay_histogram, load_delay_pairs, slack_histogram, transfer_score_pairs
-from turnscope.operators.regression import delay_regression, load_delay_slope
+from turnscope.operators.regression import delay_coefficients, delay_moments, load_delay_slope_column
 from turnscope.operators.scoring import (
     DEFAULT_QUANTILES,
     DEFAULT_WEIGHTS,
@@ -36,7 +36,8 @@ from turnscope.operators.scoring import (
 from turnscope.operators.summaries import (
     delay_metric_columns,
     mean_transfer_ratio_column,
-    ratio_profile_record,
+    profile_columns,
+    profile_struct,
     tight_turn_columns,
 )
 from turnscope.plans.workspace import written
@@ -96,27 +97,34 @@ def scored_table(
 
 
 def eda_summary(scored: DataFrame, settings: ScoringSettings | None = None) -> DataFrame:
-    """The exploratory summary record: one row of metrics and per-ratio statistic structs."""
+    """The exploratory summary record: one row of metrics and per-ratio statistic structs.
+
+    Metrics, regression moments and profiles are one aggregate, so the table is read once.
+    """
     s = settings or ScoringSettings()
     cols = set(scored.columns)
-    metrics = []
+    ratios = [r for r in SSR_RATIO_COLUMNS if r in cols]
+    measures = [col for r in ratios for col in profile_columns(r)]
+    found = {}
     if "departure_delay_minutes" in cols:
-        metrics += delay_metric_columns(s.late_threshold)
+        measures += delay_metric_columns(s.late_threshold)
     if {"scheduled_ground_time_minutes", "minimum_turn_minutes"} <= cols:
-        metrics += tight_turn_columns(s.tight_turn_margin)
+        measures += tight_turn_columns(s.tight_turn_margin)
     if {"transfer_bags", "total_bags"} <= cols:
-        metrics.append(mean_transfer_ratio_column())
+        measures.append(mean_transfer_ratio_column())
     if "pax_load_factor" in cols:
-        metrics.append(F.avg("pax_load_factor").alias("avg_load_factor"))
-    record = scored.agg(*metrics, F.count(F.lit(1)).alias("_rows"))
+        measures.append(F.avg("pax_load_factor").alias("avg_load_factor"))
     if {"pax_load_factor", "departure_delay_minutes"} <= cols:
-        record = record.crossJoin(load_delay_slope(scored).select("load_vs_delay_slope"))
+        measures.append(load_delay_slope_column().alias("load_vs_delay_slope"))
         if "special_needs_ratio" in cols:
-            record = record.crossJoin(delay_regression(scored).select("delay_coeff_special_needs", "delay_coeff_load_factor"))
-    record = record.crossJoin(ratio_profile_record(scored))
-    absent = {name: F.lit(None).cast(kind) for name, kind in EDA_METRICS.items() if name not in record.columns}
-    profiles = [c for c in record.columns if c not in EDA_METRICS and c != "_rows"]
-    return record.withColumns(absent).select(*EDA_METRICS, *profiles)
+            measures.append(delay_moments().alias("_moments"))
+            found = {"delay_coeff_special_needs": F.col("_slopes")[0], "delay_coeff_load_factor": F.col("_slopes")[1]}
+    record = scored.agg(F.count(F.lit(1)).alias("_rows"), *measures)
+    if found:
+        record = record.withColumn("_slopes", delay_coefficients("_moments"))
+    found |= {name: F.col(name) for name in record.columns}
+    metrics = [found.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in EDA_METRICS.items()]
+    return record.select(*metrics, *[profile_struct(r).alias(r) for r in ratios])
 
 
 def run_scoring(
