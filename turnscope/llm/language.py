@@ -327,7 +327,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, trees: WordTrees) -> tuple[np
         yield from _blocks(0, trainer.seen.ravel(), trainer.weights.transpose(0, 2, 1).reshape(-1, CLASSES + 1))
         yield from _blocks(1, trainer.turn_seen, trainer.turn_weights)
 
-    trained = docs.select("text").mapInArrow(learn, _WEIGHTS)
+    # Each task hands on a whole model, so there are as many tasks as cores, however many files the texts lie in.
+    trained = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(learn, _WEIGHTS)
     empty = Trainer(words)
     found = np.zeros((_TEMPLATES * empty.buckets, CLASSES + 1), np.float16), np.zeros((len(empty.turn_weights), 1), np.float16)
     for row in trained.repartition("part", "start").mapInArrow(_average, _WEIGHTS).toLocalIterator():
