@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from turnscope.llm.common import read_table
 from turnscope.llm.vocabulary import most_frequent, word_counts
+from turnscope.plans.workspace import written
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
@@ -126,7 +127,7 @@ _SPANS = "array<struct<kind:string,start:bigint,end:bigint,guesses:double>>"
 def dictionary(docs: DataFrame) -> dict[str, int]:
     """Ranks of the corpus's most frequent words of three letters or more, ``DICTIONARY_WORDS`` at the utmost."""
     words = word_counts(docs).withColumn("word", F.col("word").cast("string")).filter(F.col("word").rlike("^[a-z]{3,24}$"))
-    top = sorted(most_frequent(words, DICTIONARY_WORDS).collect(), key=lambda row: (-row["n"], row["word"]))
+    top = sorted(most_frequent(written(words, "dictionary-words"), DICTIONARY_WORDS).collect(), key=lambda row: (-row["n"], row["word"]))
     return {row["word"]: rank for rank, row in enumerate(top, 1)}
 
 
