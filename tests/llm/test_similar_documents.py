@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import SCHEMA, documents, odd_texts
-from turnscope.llm.shingles import similar_documents
+from turnscope.llm.shingles import pairs_by_samples, similar_documents
 
 
 def shingle_set(text, width=3):
@@ -70,3 +70,11 @@ def test_crowded_tokens_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("turnscope.llm.shingles._PAIRWISE", 2)
     monkeypatch.setattr("turnscope.llm.shingles._BLOCK_TOKENS", 700)
     assert Counter(map(tuple, similar_documents(documents(spark, texts)).collect())) == groups_by_all_pairs(texts)
+
+
+def test_sets_that_share_one_passage_are_not_compared_whole(spark):
+    # Sets of 100 tokens and their 11 first ones; similar sets have at least 6 of these in common.
+    samples = {b"a": range(11), b"passage": [0, *range(20, 30)], b"copy": [*range(6), *range(20, 25)]}
+    sets = spark.createDataFrame([(name, 100, list(sample)) for name, sample in samples.items()], "set binary, n long, sample array<int>")
+    pairs = spark.createDataFrame([(b"a", b"passage"), (b"a", b"copy")], "a binary, b binary")
+    assert [bytes(row.b) for row in pairs_by_samples(sets, pairs).collect()] == [b"copy"]
