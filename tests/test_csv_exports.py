@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from turnscope.functions.parsing import iso_text, lenient_date, lenient_timestamp
-from turnscope.sources import ExportFormat, load_csv_inputs, read_airports_csv
+from turnscope.sources import ExportFormat, load_csv_inputs, read_airports_csv, read_csv_export, write_csv
 
 
 @pytest.mark.parametrize(
@@ -78,3 +78,11 @@ def test_padded_airport_headers_and_the_country_na(spark, scratch_dir):
     write(scratch_dir, "airports", ' airport_iata_code , iso_country_code\nAAA,NA\nBBB,\nCCC,""\n')
     airports = read_airports_csv(spark, os.path.join(scratch_dir, "airports.csv"))
     assert [tuple(row) for row in airports.orderBy(F.col("airport_iata_code")).collect()] == [("AAA", "NA"), ("BBB", None), ("CCC", None)]
+
+
+def test_a_large_table_becomes_many_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("turnscope.sources.sinks.CSV_FILE_ROWS", 10)
+    path = os.path.join(scratch_dir, "numbers.csv")
+    write_csv(spark.range(35).coalesce(1), path)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 4
+    assert read_csv_export(spark, path, "id long").count() == 35

@@ -20,6 +20,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+#: Rows in one CSV file at the utmost. Quoted text may hold line breaks, so a file is read back by one task.
+CSV_FILE_ROWS = 250_000
+
+
 def replace_days(df: DataFrame, path: str, day: str = "day") -> None:
     """Replace the days that ``df`` holds in a Parquet table partitioned by day; other days' files stay.
 
@@ -35,7 +39,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Nulls are written as empty fields and empty strings as ``""`` so the two
     stay apart on read-back. White space around text is kept. Doubles are written with their full shortest
-    round-trip representation.
+    round-trip representation. A large table becomes many files of ``CSV_FILE_ROWS`` rows.
     """
     (
         df.write.mode("overwrite")
@@ -46,6 +50,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .csv(path)
     )
 
