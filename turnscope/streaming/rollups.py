@@ -1,36 +1,36 @@
 """Per-flight rollups maintained continuously as feed rows arrive.
 
-Each feed is a streaming stateful aggregation at the grain the batch rollup
-already uses for its first level:
+Each micro-batch is summed at the grain the batch rollup already uses for its
+first level:
 
 * bags      per flight key and tag: transfer rows and rows
 * bookings  per flight key and locator: sums of every reading and rows
 * remarks   per match key (locator, flight number, date): flag counts
 * booking legs per flight key and locator (for the remark alignment)
 
-The state store holds the current value of every group, and in update mode
-each micro-batch emits the groups it changed with their new values. Those
-rows are appended to a log table, one folder per batch id. The current
-rollup is the latest row of every group in the log, finished by the same
-second-level aggregation as the batch rollup, so the stream and the batch
-job cannot drift apart. No lateness limit is applied: state is kept for
-every group, so late rows still count.
+The sums of a batch are appended to a log table, in a folder of their own. The
+current rollup adds them up and finishes them by the same second-level
+aggregation as the batch rollup, so the stream and the batch job cannot drift
+apart. No lateness limit is applied, and nothing is kept in memory between
+batches.
 
 The checkpoint makes a restarted query resume from its last committed
-batch. A batch that is replayed after a failure emits the same rows again;
-they land in the same batch folder and the latest-row read ignores the
-copy, so nothing is lost or counted twice and nothing has to be deleted.
+batch. A batch that is replayed after a failure finds its finished folder and is
+not written again; folders that were never finished are not read. So nothing is
+lost or counted twice, and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from turnscope.keys import FLIGHT_KEY, KEY_COL, key_struct, unpack_key
 from turnscope.operators.conform import conform_bookings, fallback_choices
@@ -45,58 +45,60 @@ from turnscope.operators.rollups import (
     ssr_flags,
 )
 
-BATCH = "batch_id"
 BAG_GRAIN = [KEY_COL, "bag_tag_unique_number"]
 BOOKING_GRAIN = [KEY_COL, "record_locator"]
 REMARK_GRAIN = ["_rk"]
 REMARK_KEY = ["record_locator", "flight_number", "scheduled_departure_date_local"]
+DAY_PART = "_day"
 
 
-DAY_PART = "_day"
+def finished_folders(spark: SparkSession, log: str, batch_id: int | None = None) -> list[str]:
+    """Folders of a log whose batch was written to its end: all of them, or those of one batch."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(os.path.join(log, f"batch-{'*' if batch_id is None else batch_id}-*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
-def append_batch(log: str, by_day: bool = False) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that appends a batch's updated groups with its batch id.
+def append_batch(spark: SparkSession, sums: DataFrame, log: str, batch_id: int, by_day: bool = False) -> DataFrame:
+    """Write the sums of a batch to the log, unless it has them, and return them as written.
 
-    With ``by_day`` the log is partitioned by the flight day of each group,
-    so rescoring a few days reads only their partitions.
+    With ``by_day`` they are partitioned by the flight day of each group, so
+    that rescoring a few days reads only their partitions.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BATCH, F.lit(batch_id))
+    if not finished_folders(spark, log, batch_id):
+        folder = os.path.join(log, f"batch-{batch_id}-{uuid.uuid4().hex[:12]}")
         if by_day:
-            day = F.col(f"{KEY_COL}.scheduled_departure_date_local")
-            rows.withColumn(DAY_PART, day).write.mode("append").partitionBy(DAY_PART).parquet(log)
+            dated = sums.withColumn(DAY_PART, F.col(f"{KEY_COL}.scheduled_departure_date_local"))
+            dated.hint("rebalance", F.col(DAY_PART)).write.partitionBy(DAY_PART).parquet(folder)
         else:
-            rows.write.mode("append").partitionBy(BATCH).parquet(log)
+            sums.write.parquet(folder)
+    return spark.read.schema(sums.schema).parquet(finished_folders(spark, log, batch_id)[0])
 
-    return write
 
+def current_sums(spark: SparkSession, log: str, grain: list[str], schema: StructType | None = None, days: DataFrame | None = None) -> DataFrame:
+    """The sums of every group over all batches of a log.
 
-def latest(spark: SparkSession, log: str, grain: list[str], schema=None, days: DataFrame | None = None) -> DataFrame:
-    """The current value of every group: its row from the highest batch id.
-
-    Before the first batch the log does not exist; with ``schema`` (the
-    update rows' schema) that reads as no groups. ``days`` (a one-column
-    ``day`` table) keeps only those days' groups of a log partitioned by day,
-    which prunes the other days' partitions.
+    Before the first batch there is no log; with ``schema`` (that of a batch's
+    sums) that reads as no groups. ``days`` (a one-column ``day`` table) keeps
+    only those days' groups of a log partitioned by day, which prunes the other
+    days' partitions.
     """
-    try:
-        rows = spark.read.parquet(log)
-    except AnalysisException:
-        if schema is None:
-            raise
-        rows = spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0))
+    folders = finished_folders(spark, log)
+    if not folders and schema is None:
+        raise FileNotFoundError(f"no batch has been written to {log}")
+    batches = [spark.read.parquet(folder) for folder in folders] or [spark.createDataFrame([], schema)]
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), batches)
     if days is not None and DAY_PART in rows.columns:
-        d = days.select(F.col("day").alias("_d")).distinct()
-        rows = rows.join(F.broadcast(d), rows[DAY_PART].eqNullSafe(d["_d"]), "left_semi")
-    values = [c for c in rows.columns if c not in grain and c not in (BATCH, DAY_PART)]
-    newest = rows.groupBy(*grain).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return newest.select(*grain, *[F.col(f"_v.{c}").alias(c) for c in values])
+        d = days.select(F.col("day").cast("string").alias("_d")).distinct()
+        rows = rows.join(F.broadcast(d), rows[DAY_PART].cast("string").eqNullSafe(d["_d"]), "left_semi")
+    values = [c for c in rows.columns if c not in (*grain, DAY_PART)]
+    return rows.groupBy(*grain).agg(*[F.sum(c).alias(c) for c in values])
 
 
 def _start(
-    updates: DataFrame,
+    feed: DataFrame,
+    sums: Callable[[DataFrame], DataFrame],
     log: str,
     checkpoint: str,
     name: str,
@@ -104,19 +106,14 @@ def _start(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     by_day: bool = False,
 ) -> StreamingQuery:
-    writer = append_batch(log, by_day)
+    spark = feed.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read more than once (log write, then the callback); keep it for this batch only.
-        batch.persist()
-        try:
-            writer(batch, batch_id)
-            if on_batch is not None:
-                on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
+        written = append_batch(spark, sums(batch), log, batch_id, by_day)
+        if on_batch is not None:
+            on_batch(written, batch_id)
+
+    w = feed.writeStream.option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.foreachBatch(each).start()
 
@@ -132,13 +129,13 @@ def start_bag_rollup(
 ) -> StreamingQuery:
     """Keep ``<folder>/bag_log`` current from a stream of bag scans."""
     return _start(
-        bag_updates(bag_stream), os.path.join(folder, "bag_log"), os.path.join(folder, "bag_checkpoint"),
+        bag_stream, bag_updates, os.path.join(folder, "bag_log"), os.path.join(folder, "bag_checkpoint"),
         "bag_rollup", available_now, on_batch,
     )
 
 
 def bag_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None, days=None) -> DataFrame:
-    return finish_bag_rollup(latest(spark, os.path.join(folder, "bag_log"), BAG_GRAIN, schema, days))
+    return finish_bag_rollup(current_sums(spark, os.path.join(folder, "bag_log"), BAG_GRAIN, schema, days))
 
 
 def read_bag_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,14 +154,14 @@ def start_booking_rollup(
 ) -> StreamingQuery:
     """Keep ``<folder>/booking_log`` current from a stream of booking rows."""
     return _start(
-        booking_updates(booking_stream), os.path.join(folder, "booking_log"),
+        booking_stream, booking_updates, os.path.join(folder, "booking_log"),
         os.path.join(folder, "booking_checkpoint"), "booking_rollup", available_now, on_batch,
     )
 
 
 def booking_choices_from_log(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     """Fallback choices from every booking row read so far (the sums of all per-leg sums)."""
-    legs = latest(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema)
+    legs = current_sums(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema)
     totals = legs.agg(
         F.sum("pax").alias("sum_pax"),
         F.sum("basic_count").alias("sum_basic"),
@@ -174,10 +171,10 @@ def booking_choices_from_log(spark: SparkSession, folder: str, schema=None) -> D
     return fallback_choices(totals)
 
 
-def booking_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None, days=None) -> DataFrame:
-    """Booking rollup of the given days (all days by default); the fallbacks still use every row."""
-    legs = latest(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema, days)
-    return finish_booking_rollup(legs, booking_choices_from_log(spark, folder, schema))
+def booking_rollup_keyed_from_log(spark: SparkSession, folder: str, schema=None, days=None, choices=None) -> DataFrame:
+    """Booking rollup of the given days (all days by default); the fallbacks, unless given as ``choices``, still use every row."""
+    legs = current_sums(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema, days)
+    return finish_booking_rollup(legs, booking_choices_from_log(spark, folder, schema) if choices is None else choices)
 
 
 def read_booking_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,20 +206,20 @@ def start_ssr_rollup(
     A remark that arrives before its booking legs waits in the remark log
     and meets them when they arrive, and the other way round.
     """
-    legs = leg_updates(booking_stream)
     return [
-        _start(remark_updates(remark_stream), os.path.join(folder, "remark_log"),
+        _start(remark_stream, remark_updates, os.path.join(folder, "remark_log"),
                os.path.join(folder, "remark_checkpoint"), "remark_counts", available_now, on_batch),
-        _start(legs, os.path.join(folder, "leg_log"), os.path.join(folder, "leg_checkpoint"),
+        _start(booking_stream, leg_updates, os.path.join(folder, "leg_log"), os.path.join(folder, "leg_checkpoint"),
                "booking_legs", available_now, on_batch),
     ]
 
 
 def ssr_rollup_keyed_from_log(
-    spark: SparkSession, folder: str, leg_schema=None, remark_schema=None, days=None
+    spark: SparkSession, folder: str, leg_schema=None, remark_schema=None, days=None, leg_log: str = "leg_log"
 ) -> DataFrame:
-    legs = latest(spark, os.path.join(folder, "leg_log"), BOOKING_GRAIN, leg_schema, days)
-    counts = latest(spark, os.path.join(folder, "remark_log"), REMARK_GRAIN, remark_schema)
+    """Remark counts per flight key; any log with a group for each booking leg can serve as ``leg_log``."""
+    legs = current_sums(spark, os.path.join(folder, leg_log), BOOKING_GRAIN, leg_schema, days).select(*BOOKING_GRAIN)
+    counts = current_sums(spark, os.path.join(folder, "remark_log"), REMARK_GRAIN, remark_schema)
     keyed = legs.withColumn(
         "_rk",
         F.struct(

@@ -29,6 +29,7 @@ from turnscope.operators.assembly import add_features, assemble
 from turnscope.operators.conform import clean_flights
 from turnscope.operators.scoring import DAY, daily_difficulty, score_columns
 from turnscope.plans.workspace import written
+from turnscope.sources.sinks import replace_days
 from turnscope.streaming import rollups as R
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -56,43 +57,40 @@ class DailyScoreStream:
         self.flights = clean_flights(flights)
         self.folder = folder
         self.scored = os.path.join(folder, "scored")
-        self.updates = {
-            "booking": R.booking_updates(bookings),
-            "leg": R.leg_updates(bookings),
-            "remark": R.remark_updates(remarks),
-            "bag": R.bag_updates(bags),
+        # The booking log has a group for each booking leg, which the remarks are matched with.
+        self.feeds = {
+            "booking": (bookings, R.booking_updates),
+            "remark": (remarks, R.remark_updates),
+            "bag": (bags, R.bag_updates),
         }
-        self.schemas = {k: v.schema for k, v in self.updates.items()}
+        self.schemas = {name: sums(feed).schema for name, (feed, sums) in self.feeds.items()}
 
     # ------------------------------------------------------------ rescoring
 
-    def _rollups(self, days: DataFrame | None):
+    def _rollups(self, days: DataFrame | None, choices: DataFrame | None):
         s, f = self.spark, self.folder
-        pnr = R.booking_rollup_keyed_from_log(s, f, self.schemas["booking"], days)
+        pnr = R.booking_rollup_keyed_from_log(s, f, self.schemas["booking"], days, choices)
         bags = R.bag_rollup_keyed_from_log(s, f, self.schemas["bag"], days)
-        ssr = R.ssr_rollup_keyed_from_log(s, f, self.schemas["leg"], self.schemas["remark"], days)
+        ssr = R.ssr_rollup_keyed_from_log(s, f, self.schemas["booking"], self.schemas["remark"], days, "booking_log")
         return pnr, bags, ssr
 
-    def rescore(self, days: DataFrame | None) -> None:
-        """Rescore ``days`` (a one-column ``day`` table; ``None`` means every day)."""
+    def rescore(self, days: DataFrame | None, choices: DataFrame | None = None) -> None:
+        """Rescore ``days`` (a one-column ``day`` table; ``None`` means every day).
+
+        ``choices`` are the booking fallbacks, where they are known already.
+        """
         flights = self.flights
         if days is not None:
-            days = days.select(DAY).distinct()
+            days = written(days.select(DAY).distinct(), "rescored-days")
             d = days.select(F.col(DAY).alias("_d"))
             if d.isEmpty():
                 return
             flights = flights.join(
                 F.broadcast(d), flights["scheduled_departure_date_local"].eqNullSafe(d["_d"]), "left_semi"
             )
-        pnr, bags, ssr = self._rollups(days)
+        pnr, bags, ssr = self._rollups(days, choices)
         scored = daily_difficulty(written(add_features(assemble(flights, pnr, bags, ssr)), "rescored-features"))
-        (
-            scored.select(*score_columns())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(self.scored)
-        )
+        replace_days(scored.select(*score_columns()), self.scored)
 
     def _rescore_after_bookings(self, batch: DataFrame) -> None:
         """Rescore the batch's days, or all days if it changes a fallback choice.
@@ -103,18 +101,19 @@ class DailyScoreStream:
         path = os.path.join(self.folder, CHOICES)
         now = R.booking_choices_from_log(self.spark, self.folder, self.schemas["booking"])
         current = now.first()
+        now = self.spark.createDataFrame([current], now.schema)
         before = self.spark.read.parquet(path).first() if path_exists(self.spark, os.path.join(path, "_SUCCESS")) else None
         if before == current:
-            self.rescore(self._days_of_keys(batch))
+            self.rescore(self._days_of_keys(batch), now)
         else:
-            self.rescore(None)
-            self.spark.createDataFrame([current], now.schema).coalesce(1).write.mode("overwrite").parquet(path)
+            self.rescore(None, now)
+            now.coalesce(1).write.mode("overwrite").parquet(path)
 
     def _days_of_keys(self, batch: DataFrame) -> DataFrame:
         return batch.select(F.col(f"{KEY_COL}.scheduled_departure_date_local").alias(DAY))
 
     def _days_of_remarks(self, batch: DataFrame) -> DataFrame:
-        legs = R.latest(self.spark, os.path.join(self.folder, "leg_log"), R.BOOKING_GRAIN, self.schemas["leg"])
+        legs = R.current_sums(self.spark, os.path.join(self.folder, "booking_log"), R.BOOKING_GRAIN, self.schemas["booking"])
         keyed = legs.select(
             F.struct(
                 F.col("record_locator"),
@@ -148,16 +147,10 @@ class DailyScoreStream:
                 self.rescore(None)
                 self.spark.range(1).write.mode("overwrite").parquet(marker)
         f = self.folder
-        logs = {
-            "booking": ("booking_log", "booking_checkpoint"),
-            "leg": ("leg_log", "leg_checkpoint"),
-            "remark": ("remark_log", "remark_checkpoint"),
-            "bag": ("bag_log", "bag_checkpoint"),
-        }
         queries = []
-        for feed, (log, ckpt) in logs.items():
-            q = R._start(self.updates[feed], os.path.join(f, log), os.path.join(f, ckpt), f"scores_{feed}",
-                         available_now, self._after(feed), by_day=feed != "remark")
+        for name, (feed, sums) in self.feeds.items():
+            log, checkpoint = (os.path.join(f, f"{name}_{part}") for part in ("log", "checkpoint"))
+            q = R._start(feed, sums, log, checkpoint, f"scores_{name}", available_now, self._after(name), by_day=name != "remark")
             if available_now:
                 R.run_until_caught_up([q])
             queries.append(q)
