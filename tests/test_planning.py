@@ -13,6 +13,7 @@ from turnscope.operators.late_risk import late_departure_risk
 from turnscope.operators.lateness import late_feed_rows
 from turnscope.operators.scoring import DEFAULT_WEIGHTS, daily_difficulty
 from turnscope.operators.turn_teams import turn_team_demand
+from turnscope.plans import planning
 from turnscope.plans.planning import arrived_within, settling_by_wait, team_demand, weight_effects
 from turnscope.plans.scoring import feature_table, scored_table
 from turnscope.sources.tables import load_inputs
@@ -162,3 +163,10 @@ def test_weight_effects_match_separate_scorings(spark, data_root):
         pairs = [(usual[flight], without[flight]) for flight in usual]
         expected.add((name, len(pairs), sum(a != b for a, b in pairs), sum(a == "Difficult" != b for a, b in pairs), sum(b == "Difficult" != a for a, b in pairs)))
     assert {tuple(row) for row in weight_effects(spark, folder).collect()} == expected
+
+
+def test_settling_takes_only_what_the_classes_depend_on(spark, data_root, monkeypatch):
+    taken, settling = [], planning.scenarios.settling
+    monkeypatch.setattr(planning.scenarios, "settling", lambda features, usual: taken.extend(features.columns) or settling(features, usual))
+    planning.score_settling(spark, os.path.join(data_root, "sf0.001"))
+    assert set(DEFAULT_WEIGHTS) < set(taken) and not {"ssr_total", "basic_economy_pax", "total_seats"} & set(taken)
