@@ -45,3 +45,14 @@ def test_a_booking_stream_keeps_no_state_in_memory(spark, scratch_dir):
     found = rollups.read_booking_rollup(spark, state).first()
     assert (found.total_pax, found.pnr_count) == (8, 2)
     assert not os.path.exists(os.path.join(state, "booking_checkpoint", "state"))
+
+
+def test_a_large_bag_log_is_added_up_in_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rollups, "TASK_ROWS", 10)
+    rows = bags(spark, *(str(tag) for tag in range(300)), "1", None)
+    log = os.path.join(scratch_dir, "bag_log")
+    sums = rollups.bag_updates(rows)
+    assert sums.rdd.getNumPartitions() == 31
+    rollups.append_batch(spark, sums, log, 0)
+    assert rollups.current_sums(spark, log, rollups.BAG_GRAIN).rdd.getNumPartitions() == 31
+    assert_same_rows(rollups.read_bag_rollup(spark, scratch_dir).toPandas(), bag_rollup(rows).toPandas())

@@ -22,12 +22,13 @@ lost or counted twice, and nothing has to be deleted.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -50,6 +51,20 @@ BOOKING_GRAIN = [KEY_COL, "record_locator"]
 REMARK_GRAIN = ["_rk"]
 REMARK_KEY = ["record_locator", "flight_number", "scheduled_departure_date_local"]
 DAY_PART = "_day"
+#: Rows that one task adds up, about; larger inputs are dealt out to more tasks.
+TASK_ROWS = 500_000
+
+
+def dealt_by_group(rows: DataFrame, *group: Column) -> DataFrame:
+    """``rows`` dealt out by ``group``, so that the memory of a task that adds them up does not grow with the input.
+
+    By itself Spark makes about as many grouping tasks as there are cores,
+    which is right for smaller inputs.
+    """
+    if rows.isStreaming:
+        return rows
+    parts = math.ceil(rows.count() / TASK_ROWS)
+    return rows.repartition(parts, *group) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
 def finished_folders(spark: SparkSession, log: str, batch_id: int | None = None) -> list[str]:
@@ -76,23 +91,32 @@ def append_batch(spark: SparkSession, sums: DataFrame, log: str, batch_id: int,
     return spark.read.schema(sums.schema).parquet(finished_folders(spark, log, batch_id)[0])
 
 
-def current_sums(spark: SparkSession, log: str, grain: list[str], schema: StructType | None = None, days: DataFrame | None = None) -> DataFrame:
-    """The sums of every group over all batches of a log.
+def logged_sums(spark: SparkSession, log: str, schema: StructType | None = None) -> DataFrame:
+    """The sums of every batch of a log; a group has a row for each batch that it was in.
 
     Before the first batch there is no log; with ``schema`` (that of a batch's
-    sums) that reads as no groups. ``days`` (a one-column ``day`` table) keeps
-    only those days' groups of a log partitioned by day, which prunes the other
-    days' partitions.
+    sums) that reads as no groups.
     """
     folders = finished_folders(spark, log)
     if not folders and schema is None:
         raise FileNotFoundError(f"no batch has been written to {log}")
     batches = [spark.read.parquet(folder) for folder in folders] or [spark.createDataFrame([], schema)]
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), batches)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), batches)
+
+
+def current_sums(spark: SparkSession, log: str, grain: list[str], schema: StructType | None = None, days: DataFrame | None = None) -> DataFrame:
+    """The sums of every group over all batches of a log (see ``logged_sums``).
+
+    ``days`` (a one-column ``day`` table) keeps only those days' groups of a
+    log partitioned by day, which prunes the other days' partitions.
+    """
+    rows = logged_sums(spark, log, schema)
+    values = [c for c in rows.columns if c not in (*grain, DAY_PART)]
     if days is not None and DAY_PART in rows.columns:
         d = days.select(F.col("day").cast("string").alias("_d")).distinct()
         rows = rows.join(F.broadcast(d), rows[DAY_PART].cast("string").eqNullSafe(d["_d"]), "left_semi")
-    values = [c for c in rows.columns if c not in (*grain, DAY_PART)]
+    else:
+        rows = dealt_by_group(rows, *map(F.col, grain))
     return rows.groupBy(*grain).agg(*[F.sum(c).alias(c) for c in values])
 
 
@@ -121,7 +145,7 @@ def _start(
 # ---------------------------------------------------------------- bags
 
 def bag_updates(bag_stream: DataFrame) -> DataFrame:
-    return bag_tag_sums(bag_transfer_flags(bag_stream))
+    return bag_tag_sums(dealt_by_group(bag_transfer_flags(bag_stream), key_struct(), F.col("bag_tag_unique_number")))
 
 
 def start_bag_rollup(
@@ -160,9 +184,8 @@ def start_booking_rollup(
 
 
 def booking_choices_from_log(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """Fallback choices from every booking row read so far (the sums of all per-leg sums)."""
-    legs = current_sums(spark, os.path.join(folder, "booking_log"), BOOKING_GRAIN, schema)
-    totals = legs.agg(
+    """Fallback choices from every booking row read so far (the sums of all logged sums)."""
+    totals = logged_sums(spark, os.path.join(folder, "booking_log"), schema).agg(
         F.sum("pax").alias("sum_pax"),
         F.sum("basic_count").alias("sum_basic"),
         F.sum("child_num").alias("sum_child"),
