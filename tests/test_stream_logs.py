@@ -4,7 +4,7 @@ import os
 
 from tests.frames import assert_same_rows
 from turnscope.keys import FLIGHT_KEY
-from turnscope.operators.rollups import bag_rollup
+from turnscope.operators.rollups import bag_rollup, booking_rollup
 from turnscope.streaming import rollups
 
 SCHEMA = ", ".join(f"{name} string" for name in (*FLIGHT_KEY, "bag_tag_unique_number", "bag_type"))
@@ -56,3 +56,13 @@ def test_a_large_bag_log_is_added_up_in_more_tasks(spark, scratch_dir, monkeypat
     rollups.append_batch(spark, sums, log, 0)
     assert rollups.current_sums(spark, log, rollups.BAG_GRAIN).rdd.getNumPartitions() == 31
     assert_same_rows(rollups.read_bag_rollup(spark, scratch_dir).toPandas(), bag_rollup(rows).toPandas())
+
+
+def test_a_large_booking_batch_is_added_up_in_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rollups, "TASK_ROWS", 10)
+    columns = ", ".join(f"{name} string" for name in (*FLIGHT_KEY, "record_locator"))
+    rows = spark.createDataFrame([(*KEY, str(locator), 2) for locator in [*range(300), 1]], columns + ", total_pax long")
+    sums = rollups.booking_updates(rows)
+    assert sums.rdd.getNumPartitions() == 31
+    rollups.append_batch(spark, sums, os.path.join(scratch_dir, "booking_log"), 0)
+    assert_same_rows(rollups.read_booking_rollup(spark, scratch_dir).toPandas(), booking_rollup(rows).toPandas())

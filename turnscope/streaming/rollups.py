@@ -170,7 +170,7 @@ def read_bag_rollup(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- bookings
 
 def booking_updates(booking_stream: DataFrame) -> DataFrame:
-    return booking_leg_sums(conform_bookings(booking_stream))
+    return booking_leg_sums(dealt_by_group(conform_bookings(booking_stream), key_struct(), F.col("record_locator")))
 
 
 def start_booking_rollup(
@@ -212,7 +212,8 @@ def remark_updates(remark_stream: DataFrame) -> DataFrame:
 
 
 def leg_updates(booking_stream: DataFrame) -> DataFrame:
-    return conform_bookings(booking_stream).groupBy(key_struct().alias(KEY_COL), F.col("record_locator")).agg(
+    legs = dealt_by_group(conform_bookings(booking_stream), key_struct(), F.col("record_locator"))
+    return legs.groupBy(key_struct().alias(KEY_COL), F.col("record_locator")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
