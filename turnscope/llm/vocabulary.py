@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnscope.llm.common import text_bytes
+from turnscope.llm.common import small_batches, text_bytes
 
 #: Distinct words that a task counts before it passes its counts on.
-_FLUSH = 500_000
+_FLUSH = 100_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -20,7 +20,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in small_batches(batches):
         for text in text_bytes(batch.column(0)):
             counts.update(text.lower().split())
             if len(counts) > _FLUSH:
