@@ -11,6 +11,7 @@ in that order until its window is full; the last one is cut to fit.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from turnscope.llm.common import read_table, row_key, text_bytes
+from turnscope.llm.common import LOWER, UPPER, read_table, row_key, text_bytes
 from turnscope.plans.workspace import written
 
 SEQUENCE_TOKENS = 2048
@@ -36,6 +37,8 @@ SHARD_PIECES = 512
 _MIN_HASHES = 3
 #: Words whose tokens a Python worker remembers.
 _REMEMBERED = 400_000
+#: Marks that often end a word.
+_MARKS = b".,;:!?"
 _K1, _B = 1.2, 0.75
 
 
@@ -43,23 +46,50 @@ class WordTokens:
     """Token ids of texts, one distinct word at a time.
 
     The tokenizer drops white space and never joins what it parts, so the
-    words of a text can be encoded on their own and remembered.
+    words of a text can be encoded on their own and remembered. Most words are
+    plain letters, with marks at the end or without. A tokenizer that only
+    lower-cases such words and parts the marks from them spends most of its
+    time on looking for other cases, so its model gets these words directly.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._plain = self._takes_plain_words_as_they_are()
         self._known: dict[bytes, bytes] = {}
 
+    def _takes_plain_words_as_they_are(self) -> bool:
+        normalizer, parts = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or parts is None:
+            return False
+        marks = _MARKS.decode()
+        return normalizer.normalize_str(UPPER + marks) == LOWER + marks and [part for part, _ in parts.pre_tokenize_str(LOWER + marks)] == [LOWER, marks]
+
+    def _part(self, part: bytes) -> bytes:
+        """Ids of lower-case letters or of marks, remembered as words of their own."""
+        if part and part not in self._known:
+            ids = [token.id for token in self._model.tokenize(part.decode())]
+            self._known[part] = struct.pack(f"<{len(ids)}H", *ids)
+        return self._known[part] if part else part
+
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit numbers."""
         split = [text.split() for text in texts]
         new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > _REMEMBERED:
-            self._known = {}
-            new = list(set().union(*split))
-        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self._known.update(zip(new, (np.array(e.ids, "<u2").tobytes() for e in encoded)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        others = []
+        for word in new:
+            letters = word.rstrip(_MARKS)
+            if self._plain and letters.isalpha():
+                self._known[word] = self._part(letters.lower()) + self._part(word[len(letters) :])
+            else:
+                others.append(word)
+        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        self._known.update((word, struct.pack(f"<{len(ids)}H", *ids)) for word, ids in zip(others, (e.ids for e in encoded)))
+        found = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        # The words that came first stay, as frequent words are among them.
+        while len(self._known) > _REMEMBERED:
+            self._known.popitem()
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -252,8 +282,9 @@ def _signature(ids: Column, orders: np.ndarray) -> Column:
     def signature(values: pa.Array) -> pa.Array:
         found = np.zeros(len(values), np.int64)
         for i, value in enumerate(values.to_pylist()):
+            tokens = np.frombuffer(value, "<u2")
             for order in orders:
-                found[i] = found[i] << 16 | int(order[np.frombuffer(value, "<u2")].min())
+                found[i] = found[i] << 16 | int(order[tokens].min())
         return pa.array(found)
 
     return signature(ids)
