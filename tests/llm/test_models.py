@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import SCHEMA, documents, odd_texts
-from turnscope.llm.language import language_scores
+from turnscope.llm.language import CLASSES, END, Vocabulary, WordClasses, language_scores
 from turnscope.llm.quality import GOOD, fit, quality_score, train_quality
 
 
@@ -71,3 +71,20 @@ def test_language_model_tells_words_of_one_spelling_apart(spark):
     scores = language_scores(documents(spark, texts), F.col("doc_id") < 1500).filter("doc_id >= 1500")
     sums = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
     assert sums.model > 0.3 * sums.base
+
+
+def test_each_distinct_word_is_looked_up_once():
+    class Numbers(dict):
+        asked = 0
+
+        def get(self, word, default=None):
+            self.asked += 1
+            return super().get(word, default)
+
+    numbers = Numbers({b"a": 0, b"b": 1, b" ": -2})
+    vocabulary = Vocabulary(numbers, np.array([3, 2]), np.array([4, 5, END, 0], np.int32), WordClasses.learn([], np.zeros(0)))
+    number, kind, first, words = vocabulary.tokens([b"a B new a " * 50, b"", b"b"])
+    assert numbers.asked == 4 and first.tolist() == [0, 201, 202, 204]
+    assert number.tolist() == [0, 1, -1, 0] * 50 + [-2, -2, 1, -2]
+    assert kind[[0, 1, 200, 203]].tolist() == [4, 5, END, END] and 0 <= kind[2] < CLASSES
+    assert words[2].as_py() == b"new"

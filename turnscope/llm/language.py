@@ -18,7 +18,6 @@ the others are joined.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
@@ -109,11 +108,11 @@ class Vocabulary:
     word_class: np.ndarray
     classes: WordClasses
 
-    def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
+    def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.DictionaryArray]:
         """Tokens of all texts end to end, each text with its end.
 
         Word numbers (-1: not frequent, -2: end), classes, where each text
-        begins, and each text's words that are not frequent.
+        begins, and the words themselves. Each distinct word is looked up once.
         """
         words: list[bytes] = []
         first = [0]
@@ -121,13 +120,21 @@ class Vocabulary:
             words += text.lower().split()
             words.append(_END_MARK)
             first.append(len(words))
-        number = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
-        places = np.flatnonzero(number == -1)
-        rare = list(map(words.__getitem__, places.tolist()))
-        kind = self.word_class[number]
-        kind[places] = self.classes.of(rare)
-        bounds = np.searchsorted(places, first).tolist()
-        return number, kind, np.array(first), [rare[a:b] for a, b in zip(bounds, bounds[1:])]
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        distinct, place = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        numbers = np.fromiter(map(self.numbers.get, distinct.tolist(), repeat(-1)), np.int32, len(distinct))
+        kinds, unlisted = self.word_class[numbers], np.flatnonzero(numbers == -1)
+        kinds[unlisted] = self.classes.of(distinct[unlisted].tolist())
+        return numbers[place], kinds[place], np.array(first), coded
+
+
+def _unlisted(number: np.ndarray, first: np.ndarray, words: pa.DictionaryArray) -> pa.MapArray:
+    """For each text its words that are not frequent, with how often it holds them."""
+    places, size = np.flatnonzero(number == -1), len(words.dictionary)
+    text = np.searchsorted(first, places, side="right") - 1
+    pairs, times = np.unique(text * size + words.indices.to_numpy()[places], return_counts=True)
+    starts = np.searchsorted(pairs, np.arange(len(first)) * size)
+    return pa.MapArray.from_arrays(pa.array(starts, pa.int32()), words.dictionary.take(pa.array(pairs % size)), pa.array(times, pa.int64()))
 
 
 @dataclass
@@ -216,22 +223,24 @@ def _turn_features(contexts: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, b
 
 def _odds(trees: WordTrees, weights: np.ndarray, places: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
     """Logarithm of the odds of each turn to the right."""
-    return trees.prior[trees.nodes[places]] + sum(weights[feature] for feature in features)
+    return trees.prior[trees.nodes[places]] + sum(weights.take(feature, mode="clip") for feature in features)
 
 
 def _word_logs(trees: WordTrees, weights: np.ndarray, contexts: np.ndarray, number: np.ndarray, kind: np.ndarray) -> np.ndarray:
     """Log10 probability of each token's word (or of all words that are not frequent) within its class."""
     sizes, places = trees.turns(number, kind)
     odds = _odds(trees, weights, places, _turn_features(contexts, sizes, trees.nodes[places], len(weights)))
-    logs = -np.logaddexp(0, np.where(trees.right[places], -odds, odds)) / np.log(10)
+    against = np.where(trees.right[places], -odds, odds)
+    logs = (np.log(np.exp(-np.abs(against)).astype(np.float64) + 1) + np.maximum(against, 0)) / -np.log(10)
     return np.bincount(np.repeat(np.arange(len(number)), sizes), logs, len(number))
 
 
 def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Probability of each class (rows) for each token (columns)."""
-    logits = weights[0].take(features[0], axis=1, mode="clip")
+    logits = weights[0].take(features[0], axis=0, mode="clip")
     for template in range(1, len(features)):
-        logits += weights[template].take(features[template], axis=1, mode="clip")
+        logits += weights[template].take(features[template], axis=0, mode="clip")
+    logits = np.ascontiguousarray(logits.T)
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=0)
@@ -243,7 +252,7 @@ class Trainer:
 
     def __init__(self, words: int) -> None:
         self.buckets = 1 << max(12, words.bit_length())
-        self.weights = np.zeros((_TEMPLATES, CLASSES + 1, self.buckets), np.float32)
+        self.weights = np.zeros((_TEMPLATES, self.buckets, CLASSES + 1), np.float32)
         self.squares = np.full((_TEMPLATES, self.buckets), 1e-3, np.float32)
         self.seen = np.zeros((_TEMPLATES, self.buckets), np.float32)
         self.turn_weights = np.zeros(self.buckets * 8, np.float32)
@@ -259,7 +268,7 @@ class Trainer:
             column, sizes = (np.cumsum(sizes > 0) - 1)[column], sizes[used]
             slope = np.stack([np.bincount(column, row, len(used)) for row in error]) / sizes
             self.squares[template, used] += (slope**2).mean(axis=0)
-            self.weights[template][:, used] -= 0.3 * slope / np.sqrt(self.squares[template, used]) * np.minimum(1, sizes / 20)
+            self.weights[template][used] -= (slope * (0.3 / np.sqrt(self.squares[template, used]) * np.minimum(1, sizes / 20))).T
             self.seen[template, used] += sizes
 
     def turn_step(self, trees: WordTrees, contexts: np.ndarray, number: np.ndarray, kind: np.ndarray) -> None:
@@ -270,7 +279,7 @@ class Trainer:
         error, curve = 0.4 * (trees.right[places] - chance), chance * (1 - chance)
         for feature in features:
             np.add.at(self.turn_seen, feature, curve)
-            np.add.at(self.turn_weights, feature, error / (self.turn_seen[feature] + np.float32(1)))
+            np.add.at(self.turn_weights, feature, error / (self.turn_seen.take(feature, mode="clip") + np.float32(1)))
 
 
 def _chunked(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, int, list[bytes]]]:
@@ -324,7 +333,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, trees: WordTrees) -> tuple[np
             for first in range(0, len(kind), TREE_TOKENS):
                 at = slice(first, first + TREE_TOKENS)
                 trainer.turn_step(trees, contexts[:, at], number[at], kind[at])
-        yield from _blocks(0, trainer.seen.ravel(), trainer.weights.transpose(0, 2, 1).reshape(-1, CLASSES + 1))
+        yield from _blocks(0, trainer.seen.ravel(), trainer.weights.reshape(-1, CLASSES + 1))
         yield from _blocks(1, trainer.turn_seen, trainer.turn_weights)
 
     # Each task hands on a whole model, so there are as many tasks as cores, however many files the texts lie in.
@@ -334,7 +343,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, trees: WordTrees) -> tuple[np
     for row in trained.repartition("part", "start").mapInArrow(_average, _WEIGHTS).toLocalIterator():
         weights = found[row["part"]]
         weights[row["start"] + np.frombuffer(row["features"], np.uint16).astype(np.int64)] = np.frombuffer(row["weights"], np.float16).reshape(-1, weights.shape[1])
-    return np.ascontiguousarray(found[0].reshape(_TEMPLATES, empty.buckets, -1).transpose(0, 2, 1)), found[1].ravel()
+    return found[0].reshape(_TEMPLATES, empty.buckets, -1), found[1].ravel()
 
 
 def _class_totals(counts: DataFrame, classes: WordClasses) -> np.ndarray:
@@ -381,9 +390,9 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
         weights, turn_weights = weights.astype(np.float32), turn_weights.astype(np.float32)
         count_logs = np.append(np.log10(vocabulary.counts + 1.0), [np.log10(texts + 1.0), 0.0])  # the last two: end, not frequent
         for batch, start, part in _chunked(batches, 2):
-            number, kind, first, rare = vocabulary.tokens(part)
+            number, kind, first, words = vocabulary.tokens(part)
             contexts = _contexts(number, kind)
-            features = _class_features(contexts, weights.shape[2])
+            features = _class_features(contexts, weights.shape[1])
             steps = [slice(i, i + TREE_TOKENS) for i in range(0, len(kind), TREE_TOKENS)]
             chance = np.concatenate([np.take_along_axis(_softmax(weights, features[:, at]), kind[None, at], axis=0)[0] for at in steps])
             within = np.concatenate([_word_logs(trees, turn_weights, contexts[:, at], number[at], kind[at]) for at in steps])
@@ -393,9 +402,8 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
             known = (number >= 0) | ((number == -2) & (texts > 0))
             sums = [np.add.reduceat(values, first[:-1]) for values in (logs, model_logs, known.astype(np.int64))]
             rows = batch.slice(start, len(part))
-            others = [list(Counter(words).items()) for words in rare]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array(np.diff(first)), *map(pa.array, sums), pa.array(others, pa.map_(pa.binary(), pa.int64()))],
+                [rows.column(0), rows.column(1), pa.array(np.diff(first)), *map(pa.array, sums), _unlisted(number, first, words)],
                 ["doc_id", "key", "n_tokens", "count_logs", "model_logs", "known", "others"],
             )
 
