@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import SCHEMA, documents, odd_texts
-from turnscope.llm.language import CLASSES, END, Vocabulary, WordClasses, language_scores
+from turnscope.llm.language import CLASSES, END, Vocabulary, WordClasses, WordTrees, _turn_features, language_scores
 from turnscope.llm.quality import GOOD, fit, quality_score, train_quality
 
 
@@ -88,3 +88,13 @@ def test_each_distinct_word_is_looked_up_once():
     assert number.tolist() == [0, 1, -1, 0] * 50 + [-2, -2, 1, -2]
     assert kind[[0, 1, 200, 203]].tolist() == [4, 5, END, END] and 0 <= kind[2] < CLASSES
     assert words[2].as_py() == b"new"
+
+
+def test_weights_of_a_words_turns_lie_side_by_side():
+    trees = WordTrees.build(np.full(4096, 2), np.zeros(4096, np.int32), np.ones(CLASSES))
+    contexts = np.arange(4, dtype=np.uint32).reshape(4, 1) + np.uint32(77)
+    for word in (0, 1234, 4095):
+        sizes, places = trees.turns(np.array([word]), np.array([0]))
+        assert sizes[0] >= 12
+        for feature in _turn_features(contexts, sizes, trees.nodes[places], 1 << 21):
+            assert len(set(feature)) == sizes[0] and len(set(feature // 16)) <= 4

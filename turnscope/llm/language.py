@@ -25,6 +25,8 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,18 +116,19 @@ class Vocabulary:
         Word numbers (-1: not frequent, -2: end), classes, where each text
         begins, and the words themselves. Each distinct word is looked up once.
         """
-        words: list[bytes] = []
-        first = [0]
-        for text in texts:
-            words += text.lower().split()
-            words.append(_END_MARK)
-            first.append(len(words))
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        distinct, place = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-        numbers = np.fromiter(map(self.numbers.get, distinct.tolist(), repeat(-1)), np.int32, len(distinct))
+        # Between blanks, each text splits into an empty string, its words, and another empty string, which is its end.
+        padded = pa.array([b" %b " % text for text in texts], pa.binary()).view(pa.string())
+        split = pc.ascii_split_whitespace(pc.ascii_lower(padded))
+        coded, begins = split.values.dictionary_encode(), split.offsets.to_numpy()
+        place = np.delete(coded.indices.to_numpy(), begins[:-1])
+        dictionary = coded.dictionary.view(pa.binary())
+        distinct = dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct[0] = _END_MARK  # the empty string, which comes first
+        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int32, len(distinct))
         kinds, unlisted = self.word_class[numbers], np.flatnonzero(numbers == -1)
-        kinds[unlisted] = self.classes.of(distinct[unlisted].tolist())
-        return numbers[place], kinds[place], np.array(first), coded
+        kinds[unlisted] = self.classes.of([distinct[i] for i in unlisted.tolist()])
+        words = pa.DictionaryArray.from_arrays(pa.array(place), dictionary)
+        return numbers[place], kinds[place], begins - np.arange(len(begins)), words
 
 
 def _unlisted(number: np.ndarray, first: np.ndarray, words: pa.DictionaryArray) -> pa.MapArray:
@@ -142,7 +145,9 @@ class WordTrees:
     """A Huffman tree over the words of each class: the turns from each word up to the root of its class.
 
     Words that are not frequent share one leaf in each class. ``prior`` is the
-    logarithm of the odds of each turn by word counts alone.
+    logarithm of the odds of each turn by word counts alone. The numbers in
+    ``nodes`` put up to four levels of a tree into one group of 16. Their
+    weights lie side by side, so that a word's turns read few places in memory.
     """
 
     first: np.ndarray
@@ -168,6 +173,13 @@ class WordTrees:
                 right[b], prior[node] = True, np.log(more / less)
                 heappush(heap, (less + more, node))
                 node += 1
+        places, groups = np.zeros(2 * leaves, np.uint32), 0
+        for inner in range(node - 1, leaves - 1, -1):  # from the roots down
+            above = int(places[parent[inner]])
+            if parent[inner] < 0 or above % 16 >= 7:
+                places[inner], groups = groups * 16, groups + 1
+            else:
+                places[inner] = above + above % 16 + 1 + right[inner]
         steps, at, leaf = [], np.arange(leaves), np.arange(leaves)
         while len(at):
             up = parent[at] >= 0
@@ -177,7 +189,7 @@ class WordTrees:
         leaf, nodes, turns = map(np.concatenate, zip(*steps))
         order = np.argsort(leaf, kind="stable")
         sizes = np.bincount(leaf, minlength=leaves + 1)  # the last leaf is the end of a text, alone in its class
-        return cls(np.cumsum(sizes) - sizes, sizes, nodes[order].astype(np.uint32), turns[order], prior)
+        return cls(np.cumsum(sizes) - sizes, sizes, places[nodes[order]], turns[order], prior[nodes[order]])
 
     def turns(self, number: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turns of all tokens: the number of each token's turns, and their places in ``nodes``."""
@@ -212,18 +224,18 @@ def _class_features(contexts: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _turn_features(contexts: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, buckets: int) -> list[np.ndarray]:
-    """Features of each turn: its node together with each context of its token."""
-    salt, shift = nodes * np.uint32(3266489917), np.uint32(33 - buckets.bit_length())
-    features = []
+    """Features of each turn: its node together with each context of its token; those of a group of nodes are neighbours."""
+    salt, shift, place = (nodes >> np.uint32(4)) * np.uint32(3266489917), np.uint32(33 - buckets.bit_length()), nodes & np.uint32(15)
+    token, features = np.repeat(np.arange(len(sizes)), sizes), []
     for context in contexts[-_TEMPLATES:]:
-        mixed = np.repeat(context ^ context >> np.uint32(16), sizes) ^ salt
-        features.append(((mixed ^ mixed >> np.uint32(15)) * np.uint32(2246822519) >> shift).astype(np.intp))
+        mixed = (context ^ context >> np.uint32(16)).take(token, mode="clip") ^ salt
+        features.append(((mixed ^ mixed >> np.uint32(15)) * np.uint32(2246822519) >> shift ^ place).astype(np.intp))
     return features
 
 
 def _odds(trees: WordTrees, weights: np.ndarray, places: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
     """Logarithm of the odds of each turn to the right."""
-    return trees.prior[trees.nodes[places]] + sum(weights.take(feature, mode="clip") for feature in features)
+    return trees.prior[places] + sum(weights.take(feature, mode="clip") for feature in features)
 
 
 def _word_logs(trees: WordTrees, weights: np.ndarray, contexts: np.ndarray, number: np.ndarray, kind: np.ndarray) -> np.ndarray:
@@ -262,13 +274,16 @@ class Trainer:
         error = _softmax(self.weights, features)
         error[kind, np.arange(len(kind))] -= 1
         error = error.astype(np.float64)
+        places = np.empty(self.buckets, np.intp)
         for template, column in enumerate(features):
             sizes = np.bincount(column, minlength=self.buckets)
             used = np.flatnonzero(sizes)
-            column, sizes = (np.cumsum(sizes > 0) - 1)[column], sizes[used]
+            places[used] = np.arange(len(used))
+            column, sizes = places.take(column, mode="clip"), sizes[used]
             slope = np.stack([np.bincount(column, row, len(used)) for row in error]) / sizes
             self.squares[template, used] += (slope**2).mean(axis=0)
-            self.weights[template][used] -= (slope * (0.3 / np.sqrt(self.squares[template, used]) * np.minimum(1, sizes / 20))).T
+            slope *= 0.3 / np.sqrt(self.squares[template, used]) * np.minimum(1, sizes / 20)
+            self.weights[template, used] = self.weights[template].take(used, axis=0, mode="clip") - slope.astype(np.float32).T
             self.seen[template, used] += sizes
 
     def turn_step(self, trees: WordTrees, contexts: np.ndarray, number: np.ndarray, kind: np.ndarray) -> None:
@@ -316,10 +331,8 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, trees: WordTrees) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the class predictor and of the trees' turns, trained on all texts of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, trees))
-    words = len(vocabulary.counts)
+def train(docs: DataFrame, shared: Broadcast[tuple[Vocabulary, WordTrees]], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the class predictor and of the trees' turns, trained on all texts of ``docs``; ``words`` are frequent."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, trees = shared.value
@@ -383,10 +396,11 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
     vocabulary = Vocabulary({word: i for i, word in enumerate(listed)} | {_END_MARK: -2}, numbers, kinds, classes)
     others = _class_totals(counts, classes)[:CLASSES] - np.bincount(kinds[:-2], numbers + 1, CLASSES)
     trees = WordTrees.build(numbers + 1, kinds[:-2], others)
-    model = spark.sparkContext.broadcast((vocabulary, trees, *train(training, vocabulary, trees), np.append(np.log10(others), 0.0), texts))
+    shared = spark.sparkContext.broadcast((vocabulary, trees))  # once, for training and scoring
+    model = spark.sparkContext.broadcast((*train(training, shared, len(listed)), np.append(np.log10(others), 0.0), texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, trees, weights, turn_weights, other_logs, texts = model.value
+        (vocabulary, trees), (weights, turn_weights, other_logs, texts) = shared.value, model.value
         weights, turn_weights = weights.astype(np.float32), turn_weights.astype(np.float32)
         count_logs = np.append(np.log10(vocabulary.counts + 1.0), [np.log10(texts + 1.0), 0.0])  # the last two: end, not frequent
         for batch, start, part in _chunked(batches, 2):
