@@ -100,8 +100,10 @@ class WordTokens:
         encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self._known.update((word.encode(), struct.pack(f"<{len(ids)}H", *ids)) for word, ids in zip(others, (e.ids for e in encoded)))
 
-    def ids(self, texts: pa.Array) -> pa.Array:
-        """Ids of each text as little-endian unsigned 16-bit numbers."""
+    def ids(self, texts: pa.Array | list[bytes]) -> pa.Array | list[bytes]:
+        """Ids of each text as little-endian unsigned 16-bit numbers; a list of UTF-8 texts gives a list."""
+        if isinstance(texts, list):
+            return self.ids(pa.array(texts, pa.binary()).cast(pa.string())).to_pylist()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = _listed(words.dictionary.cast(pa.binary()))
